@@ -35,7 +35,7 @@ latest AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1)
 """
 
 
-def _merged(base: str, stamp: str = "TIMESTAMP '2024-04-01 00:00:00'") -> str:
+def merged_rows_sql(base: str, stamp: str = "TIMESTAMP '2024-04-01 00:00:00'") -> str:
     """Rows of the destination after merging ``latest`` into ``base``."""
     updated = ", ".join(f"l.{c.strip()}" for c in NON_KEY.split(","))
     return f"""
@@ -52,10 +52,10 @@ def _merged(base: str, stamp: str = "TIMESTAMP '2024-04-01 00:00:00'") -> str:
     """
 
 
-DESTINATION_AFTER_APPLY_SQL = CHANGE_SETS + _merged("base")
+DESTINATION_AFTER_APPLY_SQL = CHANGE_SETS + merged_rows_sql("base")
 
 DESTINATION_AFTER_MERGE_ONLY_SQL = CHANGE_SETS + ", target AS (SELECT * FROM outreach_event)" \
-    + _merged("target")
+    + merged_rows_sql("target")
 
 INCREMENTAL_AFTER_APPLY_SQL = DESTINATION_AFTER_APPLY_SQL.replace(
     "FROM outreach_event", "FROM inc_outreach_event")
