@@ -23,7 +23,7 @@ from stagemerge.functions.names import split_names
 from stagemerge.operators import changes as ch
 from stagemerge.operators import merge as mg
 from stagemerge.plans.apply import apply_changes, archive_rows
-from stagemerge.plans.jobs import TableFamily, apply_in_order, apply_pending
+from stagemerge.plans.jobs import REPORT_SCHEMA, TableFamily, apply_in_order, apply_pending
 from stagemerge.session import new_database_name, new_run_folder
 from stagemerge.sources.schemas import OUTREACH_ARCHIVE, OUTREACH_STAGING
 from stagemerge.sources.store import ChangeStore
@@ -228,16 +228,23 @@ def merge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- table jobs --------------------------------------------------------
 def open_store(spark: SparkSession, folder: str, label: str, *, incremental: bool = False,
-               with_archive: bool = False) -> tuple[ChangeStore, TableFamily]:
-    """A fresh store holding the folder's outreach tables."""
+               with_archive: bool = False, with_staging: bool = True,
+               with_report: bool = False) -> tuple[ChangeStore, TableFamily]:
+    """A fresh store holding the folder's outreach tables.
+
+    Without staging the store is ready for a change stream; with a report
+    table it also records each run's action counts."""
     store = ChangeStore.create(spark, new_database_name(), new_run_folder(spark, label))
-    tables = TableFamily.of(TABLE, incremental)
-    store.load_staging(tables.staging, _staging(spark, folder))
+    tables = TableFamily.of(TABLE, incremental, report=with_report)
+    if with_staging:
+        store.load_staging(tables.staging, _staging(spark, folder))
+    if with_report:
+        store.create_partitioned(tables.report, spark.createDataFrame([], REPORT_SCHEMA))
     store.load_destination(tables.destination,
                            read_table(spark, folder, INCREMENTAL if incremental else TABLE))
     archive = (read_table(spark, folder, ARCHIVE) if with_archive
                else spark.createDataFrame([], OUTREACH_ARCHIVE))
-    store.create_archive(tables.archive, archive)
+    store.create_partitioned(tables.archive, archive)
     return store, tables
 
 
@@ -281,7 +288,7 @@ def archive_batch(spark: SparkSession, folder: str) -> DataFrame:
     store, tables = open_store(spark, folder, "archive_batch", with_archive=True)
     staged = store.read(tables.staging)
     batches = store.pending_batches(tables.staging)
-    store.write_archive(tables.archive, archive_rows(staged, SPEC), SPEC.batch_column, batches)
+    store.overwrite_batches(tables.archive, archive_rows(staged, SPEC), SPEC.batch_column, batches)
     return store.read(tables.archive)
 
 

@@ -43,7 +43,9 @@ from stagemerge.sources.store import ChangeStore
 from stagemerge.spec import MergeSpec, SpecError
 
 DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
-STEPS = ("archive", "snapshot", "publish", "drain")
+STEPS = ("archive", "snapshot", "report", "publish", "drain")
+# Schema of a run-report table: rows touched per merge action, per batch.
+REPORT_SCHEMA = "batch_no int, action string, rows long"
 
 
 class ApplyError(RuntimeError):
@@ -62,16 +64,22 @@ class RunReport:
 
 @dataclass(frozen=True)
 class TableFamily:
-    """Catalog table names a run reads and writes."""
+    """Catalog table names a run reads and writes.
+
+    ``report``, when set, names a table partitioned by batch that receives
+    each run's action counts, written before the snapshot is published so
+    that a rerun never loses or repeats a report."""
     staging: str
     destination: str
     archive: str
+    report: str | None = None
 
     @classmethod
-    def of(cls, table: str, incremental: bool = False) -> TableFamily:
+    def of(cls, table: str, incremental: bool = False, report: bool = False) -> TableFamily:
         return cls(staging=f"stg_{table}",
                    destination=f"inc_{table}" if incremental else table,
-                   archive=f"archived_{table}")
+                   archive=f"archived_{table}",
+                   report=f"merge_report_{table}" if report else None)
 
 
 def _fixed_width(dtype: DataType) -> int | None:
@@ -125,7 +133,7 @@ def apply_to_store(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
     now = utc_wall_clock(now)
 
     archive = archive_rows(changes, spec)
-    store.write_archive(tables.archive, archive, spec.batch_column, batches)
+    store.overwrite_batches(tables.archive, archive, spec.batch_column, batches)
     _step(on_step, "archive")
 
     done = store.applied_through(tables.destination)
@@ -155,6 +163,12 @@ def apply_to_store(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
     report.snapshot_written = True
     _step(on_step, "snapshot")
 
+    if tables.report is not None:
+        counts = store.spark.createDataFrame(
+            [(through, a, report.actions.get(a, 0)) for a in ACTIONS], REPORT_SCHEMA)
+        store.overwrite_batches(tables.report, counts, "batch_no", [through])
+        _step(on_step, "report")
+
     store.publish_snapshot(tables.destination, path)
     _step(on_step, "publish")
     return report

@@ -15,10 +15,13 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder, else its warehouse folder.
+
+    Both name storage every executor reaches; a machine-local temporary
+    folder would lose the files with the machine."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     return root.rstrip("/")

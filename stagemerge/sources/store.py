@@ -86,8 +86,8 @@ class ChangeStore:
         rows.write.mode("overwrite").parquet(path)
         self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION {_sql_text(path)}")
 
-    def create_archive(self, table: str, rows: DataFrame, batch_column: str = "batch_no") -> None:
-        """Create an archive table holding ``rows`` (possibly none)."""
+    def create_partitioned(self, table: str, rows: DataFrame, batch_column: str = "batch_no") -> None:
+        """Create a table partitioned by batch holding ``rows`` (possibly none)."""
         rows.write.format("parquet").partitionBy(batch_column) \
             .option("path", self.folder(table)).saveAsTable(self.name(table))
 
@@ -114,10 +114,10 @@ class ChangeStore:
                            f"PARTITION ({quote(batch_column)} = {int(batch)}) "
                            f"LOCATION {_sql_text(location)}")
 
-    # -- archive -----------------------------------------------------------
-    def write_archive(self, table: str, rows: DataFrame, batch_column: str,
+    # -- archive and run reports -----------------------------------------
+    def overwrite_batches(self, table: str, rows: DataFrame, batch_column: str,
                       batches: Sequence[int]) -> None:
-        """Overwrite the archive partitions of ``batches`` with ``rows``.
+        """Overwrite the partitions of ``batches`` with ``rows``.
 
         Dynamic partition overwrite replaces only the partitions the rows
         fall in, so a rerun rewrites a batch instead of appending it twice."""
