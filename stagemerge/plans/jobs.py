@@ -27,7 +27,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, BooleanType, ByteType, DataType, DateType,
                                DecimalType, DoubleType, FloatType, IntegerType, LongType,
@@ -94,8 +94,8 @@ def _fixed_width(dtype: DataType) -> int | None:
     return None
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """An upper-bound estimate of ``frame``'s in-memory size, from one pass."""
+def row_width(frame: DataFrame) -> Column:
+    """An upper-bound estimate of one row's in-memory size in bytes."""
     parts = [F.lit(16)]
     for f in frame.schema.fields:
         width = _fixed_width(f.dataType)
@@ -105,14 +105,29 @@ def estimated_bytes(frame: DataFrame) -> int:
             parts.append(F.coalesce(F.octet_length(col(f.name)), F.lit(0)) + 8)
         else:
             parts.append(F.coalesce(F.octet_length(F.to_json(F.struct(col(f.name)))), F.lit(0)))
-    size = frame.select(F.sum(sum(parts[1:], parts[0])).alias("bytes")).first()["bytes"]
+    return sum(parts[1:], parts[0])
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """An upper-bound estimate of ``frame``'s in-memory size, from one pass."""
+    size = frame.select(F.sum(row_width(frame)).alias("bytes")).first()["bytes"]
     return int(size or 0)
 
 
-def choose_strategy(latest: DataFrame, max_broadcast_bytes: int) -> str:
-    if max_broadcast_bytes <= 0:
-        return "shuffle"
-    return "broadcast" if estimated_bytes(latest) <= max_broadcast_bytes else "shuffle"
+def choose_strategy(latest_bytes: int, max_broadcast_bytes: int) -> str:
+    """Broadcast the compacted changes only below the measured size bound."""
+    if max_broadcast_bytes > 0 and latest_bytes <= max_broadcast_bytes:
+        return "broadcast"
+    return "shuffle"
+
+
+def write_measured(frame: DataFrame, path: str) -> int:
+    """Write ``frame`` as Parquet and return its estimated size, measured
+    during the write itself (no extra pass)."""
+    observation = Observation(f"size_{uuid.uuid4().hex[:8]}")
+    frame.observe(observation, F.sum(row_width(frame)).alias("bytes")) \
+        .write.mode("overwrite").parquet(path)
+    return int(observation.get.get("bytes") or 0)
 
 
 def _step(hook: Callable[[str], None] | None, name: str) -> None:
@@ -142,14 +157,14 @@ def apply_to_store(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
 
     destination = store.read(tables.destination)
     latest_path = store.work_path(tables.destination, through, "latest")
-    latest_changes(changes, spec).write.mode("overwrite").parquet(latest_path)
+    latest_bytes = write_measured(latest_changes(changes, spec), latest_path)
     latest = store.spark.read.parquet(latest_path)
     if not spec.dedupe_within_keys and merge_conflicts(
             append_unversioned(destination, changes, spec), latest, spec).limit(1).count():
         raise SpecError(f"more than one change would hit a row of {tables.destination}: "
                         f"changes are compacted on {', '.join(spec.dedupe_keys)} but "
                         f"matched on {', '.join(spec.keys)}")
-    report.strategy = choose_strategy(latest, max_broadcast_bytes)
+    report.strategy = choose_strategy(latest_bytes, max_broadcast_bytes)
     applied = apply_changes(destination, changes, spec, now, report.strategy, latest=latest)
 
     observation = Observation(f"actions_{uuid.uuid4().hex[:8]}")
