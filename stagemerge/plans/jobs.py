@@ -2,11 +2,13 @@
 
 A run fixes its batches first, then, in this order:
 
-1. overwrites the archive partitions of those batches with every staged row;
-2. unless the destination already includes them, compacts the changes,
-   merges them into the current snapshot, writes the result as a new
-   snapshot folder and points the destination at it;
-3. drops the consumed batches from staging.
+1. unless the destination already includes them, compacts the changes into
+   a work folder and rejects the batch if two changes would hit one row;
+2. overwrites the archive partitions of those batches with every staged row;
+3. unless the destination already includes them, merges the compacted
+   changes into the current snapshot, writes the result as a new snapshot
+   folder and points the destination at it;
+4. drops the consumed batches from staging.
 
 A failure at any point leaves the previous tables readable, and rerunning
 the same run repeats nothing: the archive overwrite is idempotent, the
@@ -146,24 +148,26 @@ def apply_to_store(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
     through = max(batches)
     report = RunReport(spec.name, sorted(batches), through)
     now = utc_wall_clock(now)
-
-    archive = archive_rows(changes, spec)
-    store.overwrite_batches(tables.archive, archive, spec.batch_column, batches)
-    _step(on_step, "archive")
-
     done = store.applied_through(tables.destination)
-    if done is not None and done >= through:
+    merged_already = done is not None and done >= through
+
+    if not merged_already:
+        destination = store.read(tables.destination)
+        latest_path = store.work_path(tables.destination, through, "latest")
+        latest_bytes = write_measured(latest_changes(changes, spec), latest_path)
+        latest = store.spark.read.parquet(latest_path)
+        if not spec.dedupe_within_keys and merge_conflicts(
+                append_unversioned(destination, changes, spec), latest, spec).limit(1).count():
+            raise SpecError(f"more than one change would hit a row of {tables.destination}: "
+                            f"changes are compacted on {', '.join(spec.dedupe_keys)} but "
+                            f"matched on {', '.join(spec.keys)}")
+
+    store.overwrite_batches(tables.archive, archive_rows(changes, spec), spec.batch_column,
+                            batches)
+    _step(on_step, "archive")
+    if merged_already:
         return report
 
-    destination = store.read(tables.destination)
-    latest_path = store.work_path(tables.destination, through, "latest")
-    latest_bytes = write_measured(latest_changes(changes, spec), latest_path)
-    latest = store.spark.read.parquet(latest_path)
-    if not spec.dedupe_within_keys and merge_conflicts(
-            append_unversioned(destination, changes, spec), latest, spec).limit(1).count():
-        raise SpecError(f"more than one change would hit a row of {tables.destination}: "
-                        f"changes are compacted on {', '.join(spec.dedupe_keys)} but "
-                        f"matched on {', '.join(spec.keys)}")
     report.strategy = choose_strategy(latest_bytes, max_broadcast_bytes)
     applied = apply_changes(destination, changes, spec, now, report.strategy, latest=latest)
 

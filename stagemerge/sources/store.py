@@ -25,6 +25,7 @@ import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stagemerge.functions.names import quote
 
@@ -120,9 +121,14 @@ class ChangeStore:
         """Overwrite the partitions of ``batches`` with ``rows``.
 
         Dynamic partition overwrite replaces only the partitions the rows
-        fall in, so a rerun rewrites a batch instead of appending it twice."""
-        columns = self.read(table).columns
-        (rows.select(*[quote(c) for c in columns]).write.mode("overwrite")
+        fall in, so a rerun rewrites a batch instead of appending it twice.
+        Table columns the rows lack are written as NULL, like an insert
+        that names only some columns."""
+        present = {c.lower() for c in rows.columns}
+        shaped = [F.col(quote(f.name)) if f.name.lower() in present
+                  else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in self.read(table).schema.fields]
+        (rows.select(*shaped).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(batch_column)
          .parquet(self.folder(table)))
         self.register_partitions(table, batch_column, batches)
