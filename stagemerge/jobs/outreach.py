@@ -142,7 +142,8 @@ def filter_change_ops(spark: SparkSession, folder: str) -> DataFrame:
 def rank_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each id's eligible changes numbered from the newest."""
     eligible = ch.eligible_changes(_staging(spark, folder), SPEC)
-    ranked = ch.rank_changes(eligible, SPEC.dedupe_keys, SPEC.change_order, "rn")
+    ranked = ch.rank_changes(eligible, SPEC.dedupe_keys, SPEC.change_order, "rn",
+                             split_hot_keys=True)
     return ch.project_columns(ranked, [*SPEC.columns, *KAFKA_POSITION, "rn"])
 
 

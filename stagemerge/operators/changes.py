@@ -64,8 +64,14 @@ def newest_first(order: Sequence[str]) -> list[Column]:
 
 
 def rank_changes(eligible: DataFrame, partition_keys: Sequence[str], order: Sequence[str],
-                 rank_column: str = "rn") -> DataFrame:
-    """Number each key's changes from 1, newest first; NULL keys form one group."""
+                 rank_column: str = "rn", split_hot_keys: bool = False) -> DataFrame:
+    """Number each key's changes from 1, newest first; NULL keys form one group.
+
+    With ``split_hot_keys`` the numbering is spread over many tasks even
+    when one key holds a large share of all rows (see
+    :func:`number_within_groups`); otherwise it is one window."""
+    if split_hot_keys:
+        return number_within_groups(eligible, partition_keys, newest_first(order), rank_column)
     window = Window.partitionBy(*[col(k) for k in partition_keys]).orderBy(*newest_first(order))
     return eligible.withColumn(rank_column, F.row_number().over(window))
 
@@ -85,3 +91,40 @@ def latest_per_key(eligible: DataFrame, partition_keys: Sequence[str],
 def latest_changes(staging: DataFrame, spec: MergeSpec) -> DataFrame:
     """Eligible staging rows compacted per the spec's dedupe keys."""
     return latest_per_key(eligible_changes(staging, spec), spec.dedupe_keys, spec.change_order)
+
+
+PART = HELPER_PREFIX + "part"
+LOCAL = HELPER_PREFIX + "local"
+OFFSET = HELPER_PREFIX + "offset"
+
+
+def number_within_groups(frame: DataFrame, group_keys: Sequence[str], order: Sequence[Column],
+                         name: str, parts: int | None = None) -> DataFrame:
+    """``row_number()`` within each group (NULL keys one group), even for huge groups.
+
+    A plain window sends every row of a group to one task.  Here the rows
+    are range-partitioned on (group, order), so one hot group is cut across
+    many tasks; the split is checkpointed, which fixes each row's range
+    partition.  Rows are numbered inside each (range partition, group)
+    piece, and every piece adds the row count of the same group's earlier
+    pieces, taken from a small per-(group, piece) count table."""
+    spark = frame.sparkSession
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [col(k) for k in group_keys]
+    ranged = (frame.repartitionByRange(parts, *[k.asc_nulls_first() for k in keys], *order)
+              .withColumn(PART, F.spark_partition_id())
+              .checkpoint())
+    local = ranged.withColumn(
+        LOCAL, F.row_number().over(Window.partitionBy(F.col(PART), *keys).orderBy(*order)))
+    counts = ranged.groupBy(*[k.alias(HELPER_PREFIX + "g" + str(i)) for i, k in enumerate(keys)],
+                            F.col(PART).alias(HELPER_PREFIX + "gp")).count()
+    group_cols = [HELPER_PREFIX + "g" + str(i) for i in range(len(keys))]
+    earlier = (Window.partitionBy(*group_cols).orderBy(HELPER_PREFIX + "gp")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(*group_cols, HELPER_PREFIX + "gp",
+                            F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(OFFSET))
+    condition = [col(k).eqNullSafe(F.col(g)) for k, g in zip(group_keys, group_cols)]
+    condition.append(F.col(PART) == F.col(HELPER_PREFIX + "gp"))
+    joined = local.join(offsets, condition, "inner")
+    return joined.select(*[col(c) for c in frame.columns],
+                         (F.col(LOCAL) + F.col(OFFSET)).cast("int").alias(name))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stagemerge.functions.names import col, lookup
 from stagemerge.functions.ops import is_change_op, is_upsert_op
 from stagemerge.operators import merge as mg
+from stagemerge.operators.changes import latest_per_key, number_within_groups
 from stagemerge.spec import HELPER_PREFIX, MergeSpec
 
 WINNER = HELPER_PREFIX + "win_"
@@ -133,7 +134,6 @@ def dropped_clients(eligible: DataFrame, spec: MergeSpec, entity: str = "id",
 
     These changes are lost when compaction ranks by entity alone while the
     merge matches on entity and client."""
-    from stagemerge.operators.changes import latest_per_key
     named = eligible.where(col(entity).isNotNull())
     winners = latest_per_key(named, [entity], spec.change_order) \
         .select(col(entity).alias(WINNER + entity), col(client).alias("winner_client_id"))
@@ -275,13 +275,14 @@ def versioned_history(rows: DataFrame, spec: MergeSpec, entity: str = "id") -> D
     """Each change numbered by its entity's distinct source times (1 = oldest).
 
     The numbering runs over distinct (entity, source time) pairs, not over
-    rows, and is joined back on both columns."""
+    rows, split across tasks even for a hot entity, and is joined back on
+    both columns."""
     ts = spec.source_ts
     named = rows.where(col(entity).isNotNull())
     times = named.where(col(ts).isNotNull()).select(col(entity).alias(WINNER + entity),
                                                     col(ts).alias(WINNER + ts)).distinct()
-    window = Window.partitionBy(WINNER + entity).orderBy(WINNER + ts)
-    versions = times.withColumn("version", F.row_number().over(window).cast("long"))
+    versions = number_within_groups(times, [WINNER + entity], [F.col(WINNER + ts).asc()],
+                                    "version").withColumn("version", F.col("version").cast("long"))
     return named.join(versions, (col(entity) == col(WINNER + entity))
                       & (col(ts) == col(WINNER + ts)), "left") \
         .drop(WINNER + entity, WINNER + ts)
