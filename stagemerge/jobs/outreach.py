@@ -230,11 +230,12 @@ def merge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 # -- table jobs --------------------------------------------------------
 def open_store(spark: SparkSession, folder: str, label: str, *, incremental: bool = False,
                with_archive: bool = False, with_staging: bool = True,
-               with_report: bool = False) -> tuple[ChangeStore, TableFamily]:
+               with_report: bool = False, buckets: int = 0) -> tuple[ChangeStore, TableFamily]:
     """A fresh store holding the folder's outreach tables.
 
     Without staging the store is ready for a change stream; with a report
-    table it also records each run's action counts."""
+    table it also records each run's action counts; with ``buckets`` the
+    destination is bucketed on the match keys."""
     store = ChangeStore.create(spark, new_database_name(), new_run_folder(spark, label))
     tables = TableFamily.of(TABLE, incremental, report=with_report)
     if with_staging:
@@ -242,7 +243,8 @@ def open_store(spark: SparkSession, folder: str, label: str, *, incremental: boo
     if with_report:
         store.create_partitioned(tables.report, spark.createDataFrame([], REPORT_SCHEMA))
     store.load_destination(tables.destination,
-                           read_table(spark, folder, INCREMENTAL if incremental else TABLE))
+                           read_table(spark, folder, INCREMENTAL if incremental else TABLE),
+                           bucket_keys=SPEC.keys, buckets=buckets)
     archive = (read_table(spark, folder, ARCHIVE) if with_archive
                else spark.createDataFrame([], OUTREACH_ARCHIVE))
     store.create_partitioned(tables.archive, archive)

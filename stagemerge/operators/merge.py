@@ -65,14 +65,19 @@ def _all(conditions: Sequence[Column]) -> Column:
 
 
 # -- step 1 --------------------------------------------------------------
+def listed_as_destination(destination: DataFrame, rows: DataFrame, spec: MergeSpec) -> DataFrame:
+    """``rows`` cut to the listed columns, cast to the destination's types and
+    laid out like the destination; unlisted columns (the stamp among them) are NULL."""
+    listed = set(spec.columns)
+    return rows.select(*[col(f.name).cast(f.dataType).alias(f.name) if f.name.lower() in listed
+                         else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in destination.schema.fields])
+
+
 def union_listed(destination: DataFrame, rows: DataFrame, spec: MergeSpec) -> DataFrame:
-    """Append ``rows``, cut to the listed columns and cast to the destination's
-    types, below the destination.  Unlisted destination columns (the stamp
-    among them) are NULL on appended rows.  Nothing is checked or deduplicated."""
-    spelled = lookup(destination.columns)
-    types = {f.name.lower(): f.dataType for f in destination.schema.fields}
-    projected = rows.select(*[col(c).cast(types[c]).alias(spelled[c]) for c in spec.columns])
-    return destination.unionByName(projected, allowMissingColumns=True)
+    """Append ``rows``, shaped by :func:`listed_as_destination`, below the
+    destination.  Nothing is checked or deduplicated."""
+    return destination.unionByName(listed_as_destination(destination, rows, spec))
 
 
 def append_unversioned(destination: DataFrame, staging: DataFrame, spec: MergeSpec) -> DataFrame:
@@ -268,3 +273,50 @@ def merge_conflicts(base: DataFrame, latest: DataFrame, spec: MergeSpec) -> Data
                .where(F.col("changes") > 1))
     return per_key.join(base.select(*[spelled[k] for k in spec.keys]),
                         [spelled[k] for k in spec.keys], "left_semi")
+
+
+def classify_in_parts(destination: DataFrame, unversioned: DataFrame, latest: DataFrame,
+                      spec: MergeSpec, *, broadcast: bool,
+                      buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The classified join split in two: destination rows, and everything else.
+
+    Used when the destination is bucketed on the match keys.  The
+    destination is joined on its own, so Spark reads it bucket by bucket and
+    shuffles (or broadcasts) only the changes; the first part keeps the
+    destination's bucket partitioning all the way to the snapshot write.
+    The second part holds this batch's unversioned rows and the changes that
+    matched no row at all, and is small.  In the shuffle shape the changes
+    are hash-partitioned into the destination's bucket count once and reused
+    by every join."""
+    pairs = _key_pairs(destination, spec)
+    changes = _prefixed_changes(latest)
+    if not broadcast:
+        changes = changes.repartition(buckets, *[col(c) for _, c in pairs])
+    upsert = is_upsert_op(F.col(change_column(spec.op_column)))
+    joined_changes = F.broadcast(changes) if broadcast else changes
+    condition = _all([col(b) == col(c) for b, c in pairs])
+    dest_side = destination.withColumn(IN_BASE, F.lit(True)).join(
+        joined_changes, condition, "left_outer" if broadcast else "full_outer")
+    dest_part = dest_side.where(F.col(IN_BASE).isNotNull()).withColumn(ACTION, _action(upsert))
+
+    def hits(rows: DataFrame) -> DataFrame:
+        keys = rows.select(*[col(b).alias(MATCHED_PREFIX + c) for b, c in pairs])
+        targets = changes.select(*[c for _, c in pairs])
+        return keys.join(F.broadcast(targets) if broadcast else targets,
+                         _all([col(MATCHED_PREFIX + c) == col(c) for _, c in pairs]),
+                         "left_semi").distinct()
+
+    def unmatched(lone: DataFrame, matched: DataFrame) -> DataFrame:
+        return lone.join(matched, _all([col(c) == col(MATCHED_PREFIX + c) for _, c in pairs]),
+                         "left_anti")
+
+    if broadcast:
+        lone = unmatched(changes, F.broadcast(hits(destination)))
+    else:
+        lone = dest_side.where(F.col(IN_BASE).isNull()).select(*changes.columns)
+    unversioned_side = unversioned.withColumn(IN_BASE, F.lit(True)).join(
+        joined_changes, condition, "left_outer")
+    lone = unmatched(lone, hits(unversioned))
+    batch_part = unversioned_side.unionByName(lone, allowMissingColumns=True) \
+        .withColumn(ACTION, _action(upsert))
+    return dest_part, batch_part

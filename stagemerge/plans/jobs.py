@@ -37,9 +37,9 @@ from pyspark.sql.types import (BinaryType, BooleanType, ByteType, DataType, Date
 
 from stagemerge.functions.names import col
 from stagemerge.functions.stamp import utc_wall_clock
-from stagemerge.operators.changes import latest_changes
-from stagemerge.operators.merge import (ACTION, ACTIONS, append_unversioned, merge_conflicts,
-                                        merged_rows)
+from stagemerge.operators.changes import filter_unversioned, latest_changes
+from stagemerge.operators.merge import (ACTION, ACTIONS, append_unversioned, classify_in_parts,
+                                        listed_as_destination, merge_conflicts, merged_rows)
 from stagemerge.plans.apply import apply_changes, archive_rows
 from stagemerge.sources.store import ChangeStore
 from stagemerge.spec import MergeSpec, SpecError
@@ -169,16 +169,31 @@ def apply_to_store(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
         return report
 
     report.strategy = choose_strategy(latest_bytes, max_broadcast_bytes)
-    applied = apply_changes(destination, changes, spec, now, report.strategy, latest=latest)
-
-    observation = Observation(f"actions_{uuid.uuid4().hex[:8]}")
-    observed = applied.classified.observe(
-        observation, *[F.count_if(F.col(ACTION) == a).alias(a) for a in ACTIONS])
-    types = {f.name.lower(): f.dataType for f in applied.base.schema.fields}
-    merged = merged_rows(observed, applied.base.columns, types, spec, now)
-    path = store.snapshot_path(tables.destination, through)
-    merged.write.mode("overwrite").parquet(path)
-    report.actions = {a: int(v) for a, v in observation.get.items()}
+    layout = store.bucketing(tables.destination)
+    observations = []
+
+    def observed(classified: DataFrame) -> DataFrame:
+        observations.append(Observation(f"actions_{uuid.uuid4().hex[:8]}"))
+        return classified.observe(observations[-1], *[F.count_if(F.col(ACTION) == a).alias(a)
+                                                      for a in ACTIONS])
+
+    types = {f.name.lower(): f.dataType for f in destination.schema.fields}
+    if layout is not None and set(layout[1]) == set(spec.keys):
+        # bucketed on the match keys: merge bucket by bucket, never shuffling the destination
+        report.strategy += "+bucketed"
+        unversioned = filter_unversioned(changes, spec.source_ts)
+        dest_part, batch_part = classify_in_parts(
+            destination, listed_as_destination(destination, unversioned, spec), latest, spec,
+            broadcast=report.strategy.startswith("broadcast"), buckets=layout[0])
+        keys = [col(k) for k in layout[1]]
+        merged = merged_rows(observed(dest_part), destination.columns, types, spec, now) \
+            .unionByName(merged_rows(observed(batch_part), destination.columns, types, spec, now)
+                         .repartition(layout[0], *keys))
+    else:
+        applied = apply_changes(destination, changes, spec, now, report.strategy, latest=latest)
+        merged = merged_rows(observed(applied.classified), destination.columns, types, spec, now)
+    path = store.write_snapshot(tables.destination, merged, through)
+    report.actions = {a: sum(int(o.get[a]) for o in observations) for a in ACTIONS}
     report.snapshot_written = True
     _step(on_step, "snapshot")
 

@@ -22,6 +22,7 @@ deletes files.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from stagemerge.functions.names import quote
 
-_THROUGH = re.compile(r"through_batch=(-?\d+)/*$")
+_THROUGH = re.compile(r"through_batch=(-?\d+)(?:/|$)")
 
 
 def _sql_text(value: str) -> str:
@@ -58,11 +59,16 @@ class ChangeStore:
         return f"{self.root}/{self.database}/{table}"
 
     def snapshot_path(self, table: str, through: int | None) -> str:
+        """A fresh folder for one attempt at the snapshot holding batches up to ``through``.
+
+        Every attempt writes its own folder, so a retry never writes over
+        (or needs to clear) the files of a failed attempt."""
         label = "initial" if through is None else f"through_batch={through}"
-        return f"{self.folder(table)}/snapshots/{label}"
+        return f"{self.folder(table)}/snapshots/{label}/{uuid.uuid4().hex[:12]}"
 
     def work_path(self, table: str, through: int, part: str) -> str:
-        return f"{self.folder(table)}/work/through_batch={through}/{part}"
+        """A fresh folder for an intermediate result of one run attempt."""
+        return f"{self.folder(table)}/work/through_batch={through}/{part}-{uuid.uuid4().hex[:12]}"
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{quote(self.database)}.{quote(table)}")
@@ -81,11 +87,21 @@ class ChangeStore:
         else:
             writer.option("path", self.folder(table)).saveAsTable(self.name(table))
 
-    def load_destination(self, table: str, rows: DataFrame) -> None:
-        """Create a destination table whose first snapshot holds ``rows``."""
+    def load_destination(self, table: str, rows: DataFrame, bucket_keys: Sequence[str] = (),
+                         buckets: int = 0) -> None:
+        """Create a destination table whose first snapshot holds ``rows``.
+
+        With ``buckets`` the table is bucketed on ``bucket_keys`` (the match
+        keys), and every later snapshot keeps that layout, so merges read
+        the destination without shuffling it."""
         path = self.snapshot_path(table, None)
-        rows.write.mode("overwrite").parquet(path)
-        self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION {_sql_text(path)}")
+        if buckets:
+            rows.write.format("parquet").bucketBy(buckets, *bucket_keys) \
+                .option("path", path).saveAsTable(self.name(table))
+        else:
+            rows.write.parquet(path)
+            self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet "
+                           f"LOCATION {_sql_text(path)}")
 
     def create_partitioned(self, table: str, rows: DataFrame, batch_column: str = "batch_no") -> None:
         """Create a table partitioned by batch holding ``rows`` (possibly none)."""
@@ -144,6 +160,32 @@ class ChangeStore:
         match = _THROUGH.search(self.location(table))
         return int(match.group(1)) if match else None
 
+    def bucketing(self, table: str) -> tuple[int, list[str]] | None:
+        """(bucket count, bucket columns) of a bucketed table, else None."""
+        info = {r["col_name"]: r["data_type"] for r in
+                self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
+                .where("col_name IN ('Num Buckets', 'Bucket Columns')").collect()}
+        if "Num Buckets" not in info or int(info["Num Buckets"]) <= 0:
+            return None
+        columns = [c.strip().strip("`").lower() for c in info["Bucket Columns"].strip("[]").split(",")]
+        return int(info["Num Buckets"]), columns
+
+    def write_snapshot(self, table: str, rows: DataFrame, through: int) -> str:
+        """Write the next snapshot of ``table`` in the table's layout; returns its folder."""
+        path = self.snapshot_path(table, through)
+        layout = self.bucketing(table)
+        if layout is None:
+            rows.write.parquet(path)
+            return path
+        buckets, columns = layout
+        # A bucketed layout can only be written through a catalog table; this one
+        # is external, so dropping it afterwards keeps the files.
+        writer_table = self.name(f"{table}__snapshot_{uuid.uuid4().hex[:12]}")
+        rows.write.format("parquet").bucketBy(buckets, *columns) \
+            .option("path", path).saveAsTable(writer_table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {writer_table}")
+        return path
+
     def publish_snapshot(self, table: str, path: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_sql_text(path)}")
         self.spark.catalog.refreshTable(self.name(table))

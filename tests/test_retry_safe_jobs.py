@@ -108,3 +108,25 @@ def test_conflicting_changes_are_rejected_before_writing(spark):
     assert store.location(tables.destination) == before
     assert store.read(tables.archive).count() == 0
     assert store.pending_batches(tables.staging) == list(range(21, 29))
+
+
+@pytest.fixture(scope="module")
+def plain_in_order(spark):
+    store, tables = outreach.open_store(spark, data_dir("odd"), "plain")
+    reports = apply_in_order(store, outreach.SPEC, tables, now=outreach.RUN_CLOCK)
+    return store.read(tables.destination), [r.actions for r in reports]
+
+
+@pytest.mark.parametrize("strategy_bytes", [0, 1 << 30])
+def test_bucketed_destination_gives_the_same_target(spark, plain_in_order, strategy_bytes):
+    want, want_actions = plain_in_order
+    store, tables = outreach.open_store(spark, data_dir("odd"), f"bucketed_{strategy_bytes}",
+                                        buckets=4)
+    reports = apply_in_order(store, outreach.SPEC, tables, now=outreach.RUN_CLOCK,
+                             max_broadcast_bytes=strategy_bytes)
+    shape = "shuffle" if strategy_bytes == 0 else "broadcast"
+    assert all(r.strategy == shape + "+bucketed" for r in reports)
+    assert store.bucketing(tables.destination) == (4, ["id", "client_id"])
+    got = store.read(tables.destination)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert [r.actions for r in reports] == want_actions
