@@ -279,9 +279,17 @@ def apply_batch_retry_safe(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(tables.destination)
 
 
+def snapshot_buckets(spark: SparkSession) -> int:
+    """Bucket count for destinations that many runs rewrite: one per shuffle partition."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def apply_batches_in_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply each pending batch alone, oldest first; the final target."""
-    store, tables = open_store(spark, folder, "apply_in_order")
+    """Apply each pending batch alone, oldest first; the final target.
+
+    The target is bucketed on the match keys, so each of the runs merges
+    bucket by bucket without shuffling it."""
+    store, tables = open_store(spark, folder, "apply_in_order", buckets=snapshot_buckets(spark))
     apply_in_order(store, SPEC, tables, now=RUN_CLOCK)
     return store.read(tables.destination)
 

@@ -41,6 +41,7 @@ def rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
         archive_rows(outreach.staging_scan(spark, folder), spec))
     store = ChangeStore.create(spark, new_database_name(), new_run_folder(spark, "rebuild"))
     tables = TableFamily.of(outreach.TABLE)
-    store.load_destination(tables.destination, spark.createDataFrame([], OUTREACH_DESTINATION))
+    store.load_destination(tables.destination, spark.createDataFrame([], OUTREACH_DESTINATION),
+                           bucket_keys=spec.keys, buckets=outreach.snapshot_buckets(spark))
     store.create_partitioned(tables.archive, spark.createDataFrame([], OUTREACH_ARCHIVE))
     return replay(store, tables, history, spec, outreach.RUN_CLOCK)
