@@ -186,9 +186,10 @@ def apply_to_store(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
             destination, listed_as_destination(destination, unversioned, spec), latest, spec,
             broadcast=report.strategy.startswith("broadcast"), buckets=layout[0])
         keys = [col(k) for k in layout[1]]
-        merged = merged_rows(observed(dest_part), destination.columns, types, spec, now) \
-            .unionByName(merged_rows(observed(batch_part), destination.columns, types, spec, now)
-                         .repartition(layout[0], *keys))
+        # One observation over both parts: they can come from different sessions
+        # (a stream's micro-batch), and only the executing session reports metrics.
+        classified = dest_part.unionByName(batch_part.repartition(layout[0], *keys))
+        merged = merged_rows(observed(classified), destination.columns, types, spec, now)
     else:
         applied = apply_changes(destination, changes, spec, now, report.strategy, latest=latest)
         merged = merged_rows(observed(applied.classified), destination.columns, types, spec, now)
