@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from stagemerge.jobs import outreach
 from stagemerge.plans.jobs import ApplyError, apply_in_order, apply_pending
+from stagemerge.sources.schemas import OUTREACH_STAGING
 from stagemerge.spec import MergeSpec
+from stagemerge.streaming.stream import change_stream, run_available
 from tests.conftest import data_dir
 
 
@@ -130,3 +132,22 @@ def test_bucketed_destination_gives_the_same_target(spark, plain_in_order, strat
     got = store.read(tables.destination)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert [r.actions for r in reports] == want_actions
+
+
+def test_stream_into_bucketed_destination_matches_in_order_runs(spark, plain_in_order):
+    # Micro-batches come from the stream's own session while the destination is
+    # read through the store's; the run must still finish and count its actions.
+    want, want_actions = plain_in_order
+    store, tables = outreach.open_store(spark, data_dir("odd"), "bucketed_stream",
+                                        with_staging=False, buckets=4)
+    staging = outreach.staging_scan(spark, data_dir("odd"))
+    landing = f"{store.root}/landing"
+    for batch in sorted(r[0] for r in staging.select("batch_no").distinct().collect()):
+        staging.where(F.col("batch_no") == batch).coalesce(1).write.mode("append").parquet(landing)
+    reports = []
+    run_available(change_stream(spark, landing, OUTREACH_STAGING), store, outreach.SPEC, tables,
+                  f"{store.root}/checkpoint", now=outreach.RUN_CLOCK, on_run=reports.append)
+    assert all(r.strategy.endswith("+bucketed") for r in reports)
+    assert [r.actions for r in reports] == want_actions
+    got = store.read(tables.destination)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
