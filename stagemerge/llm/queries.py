@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagemerge.llm import (decontamination, licenses, lines, neighbours, packing, pages, quality,
-                            simhash, toxicity)
+from stagemerge.llm import (decontamination, licenses, lines, neighbours, packing, pages, passages,
+                            quality, simhash, toxicity)
 from stagemerge.llm.learning import held_out
 
 TOXIC_FROM = 0.7
@@ -79,6 +79,15 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("id", "doc_id")
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    found = passages.remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"), min_bytes=50)
+    return found.select(F.col("id").alias("doc_id"), "n_bytes",
+                        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     found = pages.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))

@@ -11,10 +11,20 @@ from pyspark.sql import DataFrame
 from stagemerge.session import new_run_folder
 
 
+#: Lets Spark drop an execution's shuffle files when it ends, not when memory is next cleaned.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Write ``frame`` under the shared folder and return it as read back."""
     path = new_run_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
+    settings = frame.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP)
+    settings.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        settings.set(SHUFFLE_CLEANUP, before)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
