@@ -69,13 +69,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         answered = blocks.join(answers, "block")
         if modulus > 1:
             blocks = materialize(answered.mapInArrow(_narrow(modulus, min_bytes), BLOCK), "blocks")
-    spans = materialize(answered.mapInArrow(_later(min_bytes), f"key string, spans {SPANS}"), "spans")
+    spans = answered.mapInArrow(_later(min_bytes), f"key string, spans {SPANS}")
+    # Written before it meets the texts, so that a text with very many copies can be split.
+    results = materialize(firsts.join(spans, "key", "left"), "spans")
 
     whole = F.array(F.struct(F.lit(0).alias("start"), F.length("text").alias("end")))
     nothing = F.array().cast(SPANS)
     removed = F.when(F.length("text") < min_bytes, nothing).when(
         place == F.col("first"), F.coalesce("spans", nothing)).otherwise(whole)
-    return (texts.join(firsts.join(spans, "key", "left"), "key")
+    return (texts.join(results, "key")
             .select("id", F.length("text").cast("long").alias("n_bytes"), removed.alias("spans"), "text")
             .select("id", "n_bytes", "spans", _without("text", "spans").alias("kept")))
 
