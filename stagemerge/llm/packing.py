@@ -9,6 +9,7 @@ product, which keeps one limit from filling up while the others lie idle.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 POOL = 2000
 
 
@@ -72,16 +73,15 @@ def pack(examples: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = WordEncoder(Tokenizer.from_str(vocabulary))
         number = TaskContext.get().partitionId() << 36
-        packer = Packer(limits)
+        packer, end = Packer(limits), np.array([end_id], "<u4")
         for batch in batches:
             for first in range(0, batch.num_rows, POOL):
                 part = batch.slice(first, POOL)
+                prompts, texts = (encode([t or "" for t in part.column(c).to_pylist()]) for c in (2, 1))
                 made = []
-                for i in range(part.num_rows):
-                    prompt = encode(part.column(2)[i].as_py() or "")
-                    text = encode(part.column(1)[i].as_py() or "")
-                    tokens = np.concatenate((prompt, text, [end_id])).astype("<u4")
-                    made.append(Piece(part.column(0)[i].as_py(), tokens, len(prompt), 0, len(tokens)))
+                for example, prompt, text in zip(part.column(0).to_pylist(), prompts, texts):
+                    tokens = np.concatenate((prompt, text, end))
+                    made.append(Piece(example, tokens, len(prompt), 0, len(tokens)))
                 sequences = packer.add(made)
                 yield _rows(sequences, number, id_arrow)
                 number += len(sequences)
@@ -97,22 +97,39 @@ def pack(examples: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_
 
 
 class WordEncoder:
-    """Token ids of a text, encoding each different word once.
+    """Token ids of texts, encoding each different word once.
 
-    Holds for tokenizers that drop white space and never merge across it."""
+    Holds for tokenizers that drop white space and case and never merge across white
+    space.  A new word of plain ASCII is put together from the runs of letters, single digits
+    and runs of signs that such a tokenizer splits it into; there are far fewer of them."""
+
+    RUNS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
-
-    def __call__(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        for word, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(made.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        self.runs: dict[str, bytes] = {}
+        marks = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+        self.marks = re.compile("|".join(map(re.escape, marks)) or r"(?!)")
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        for kept in (self.known, self.runs):
+            if len(kept) > CACHED_WORDS:
+                kept.clear()
+        new = set().union(*split).difference(self.known)
+        plain = {w: self.RUNS.findall(w.lower()) for w in new
+                 if w.isascii() and w.isprintable() and not self.marks.search(w)}
+        self._encode(self.runs, {r for runs in plain.values() for r in runs}.difference(self.runs))
+        self._encode(self.known, new.difference(plain))
+        for word, runs in plain.items():
+            self.known[word] = b"".join(map(self.runs.__getitem__, runs))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
+
+    def _encode(self, kept: dict[str, bytes], new: set[str]) -> None:
+        listed = list(new)
+        for word, made in zip(listed, self.tokenizer.encode_batch_fast(listed, add_special_tokens=False)):
+            kept[word] = np.array(made.ids, "<u4").tobytes()
 
 
 class Packer:
