@@ -26,7 +26,3 @@ def is_change_op(op: Column) -> Column:
 def is_upsert_op(op: Column) -> Column:
     """True for '+I' or '+U'; never NULL."""
     return F.coalesce(op.isin(*UPSERT_OPS), F.lit(False))
-
-
-def is_delete_op(op: Column) -> Column:
-    return F.coalesce(op == F.lit(DELETE_OP), F.lit(False))

@@ -299,7 +299,8 @@ def archive_batch(spark: SparkSession, folder: str) -> DataFrame:
     store, tables = open_store(spark, folder, "archive_batch", with_archive=True)
     staged = store.read(tables.staging)
     batches = store.pending_batches(tables.staging)
-    store.overwrite_batches(tables.archive, archive_rows(staged, SPEC), SPEC.batch_column, batches)
+    store.overwrite_batches(tables.archive, archive_rows(staged, SPEC), SPEC.batch_column, batches,
+                            "archive_batch")
     return store.read(tables.archive)
 
 

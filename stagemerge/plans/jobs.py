@@ -2,19 +2,18 @@
 
 A run fixes its batches first, then, in this order:
 
-1. unless the destination already includes them, compacts the changes into
-   a work folder and rejects the batch if two changes would hit one row;
-2. overwrites the archive partitions of those batches with every staged row;
-3. unless the destination already includes them, merges the compacted
-   changes into the current snapshot, writes the result as a new snapshot
-   folder and points the destination at it;
+1. compacts the changes into a work folder and rejects the batch if two changes
+   would hit one row;
+2. archives every staged row of those batches;
+3. merges the compacted changes into the current snapshot, writes the result as a
+   new snapshot folder and points the destination at it;
 4. drops the consumed batches from staging.
 
-A failure at any point leaves the previous tables readable, and rerunning
-the same run repeats nothing: the archive overwrite is idempotent, the
-snapshot step is skipped once the destination's location says the batches
-are in, and a drained batch is no longer pending.  The archive can run one
-batch ahead of the destination after a failure; the rerun catches up.
+A failure at any point leaves the previous tables readable.  A rerun finds the
+archive and snapshot that the same run finished and doesn't write them again.  The
+published snapshot names exactly the batches of its last run, so the next run
+drains those that are still staged and applies all others, however late they
+arrive and whatever their numbers.
 
 The merge is broadcast only when the compacted changes are measured to be
 smaller than ``max_broadcast_bytes``; otherwise it is a shuffle join.  The
@@ -24,6 +23,8 @@ makes the measurement cheap.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -31,9 +32,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BinaryType, BooleanType, ByteType, DataType, DateType,
-                               DecimalType, DoubleType, FloatType, IntegerType, LongType,
-                               ShortType, StringType, TimestampNTZType, TimestampType)
+from pyspark.sql.types import ArrayType, BinaryType, DecimalType, MapType, StringType, StructType
 
 from stagemerge.functions.names import col
 from stagemerge.functions.stamp import utc_wall_clock
@@ -58,7 +57,6 @@ class ApplyError(RuntimeError):
 class RunReport:
     name: str
     batches: list[int]
-    through: int | None
     snapshot_written: bool = False
     strategy: str | None = None
     actions: dict[str, int] = field(default_factory=dict)
@@ -84,38 +82,22 @@ class TableFamily:
                    report=f"merge_report_{table}" if report else None)
 
 
-def _fixed_width(dtype: DataType) -> int | None:
-    widths = {ByteType: 1, BooleanType: 1, ShortType: 2, IntegerType: 4, DateType: 4,
-              FloatType: 4, LongType: 8, DoubleType: 8, TimestampType: 8,
-              TimestampNTZType: 8}
-    for kind, width in widths.items():
-        if isinstance(dtype, kind):
-            return width
-    if isinstance(dtype, DecimalType):
-        return 16
-    return None
-
-
 def row_width(frame: DataFrame) -> Column:
-    """An upper-bound estimate of one row's in-memory size in bytes."""
-    parts = [F.lit(16)]
+    """An upper-bound estimate of one row's in-memory size in bytes.
+
+    Every field takes 8 bytes of a row, and text, decimals and nested values take their
+    own length more, padded to 8."""
+    parts = [F.lit(16 + 8 * len(frame.schema.fields))]
     for f in frame.schema.fields:
-        width = _fixed_width(f.dataType)
-        if width is not None:
-            parts.append(F.lit(width))
-        elif isinstance(f.dataType, (StringType, BinaryType)):
+        if isinstance(f.dataType, (StringType, BinaryType)):
             parts.append(F.coalesce(F.octet_length(col(f.name)), F.lit(0)) + 8)
-        else:
-            parts.append(F.coalesce(F.octet_length(F.to_json(F.struct(col(f.name)))), F.lit(0)))
+        elif isinstance(f.dataType, DecimalType):
+            parts.append(F.lit(16))
+        elif isinstance(f.dataType, (ArrayType, MapType, StructType)):
+            parts.append(8 * F.coalesce(F.octet_length(F.to_json(F.struct(col(f.name)))), F.lit(0)))
     return sum(parts[1:], parts[0])
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """An upper-bound estimate of ``frame``'s in-memory size, from one pass."""
-    size = frame.select(F.sum(row_width(frame)).alias("bytes")).first()["bytes"]
-    return int(size or 0)
-
-
 def choose_strategy(latest_bytes: int, max_broadcast_bytes: int) -> str:
     """Broadcast the compacted changes only below the measured size bound."""
     if max_broadcast_bytes > 0 and latest_bytes <= max_broadcast_bytes:
@@ -138,22 +120,27 @@ def _step(hook: Callable[[str], None] | None, name: str) -> None:
 
 
 def apply_to_store(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
-                   changes: DataFrame, batches: Sequence[int], *, now: datetime | None = None,
+                   changes: DataFrame, batches: Sequence[int], *, source: str, run: str = "",
+                   now: datetime | None = None,
                    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
                    on_step: Callable[[str], None] | None = None) -> RunReport:
     """Archive ``changes`` and merge them into the destination; no drain.
 
-    ``changes`` are the staged rows of ``batches``, from a staging table or a
-    stream's micro-batch.  Safe to repeat."""
-    through = max(batches)
-    report = RunReport(spec.name, sorted(batches), through)
+    ``changes`` are the rows of ``batches`` from ``source``, a staging table or a
+    stream.  A stream applies several batches under one ``run``, its micro-batch.
+    Repeating an unfinished call reuses what it finished; a caller asks
+    :meth:`ChangeStore.last_applied` before repeating a finished one."""
+    report = RunReport(spec.name, sorted(batches))
     now = utc_wall_clock(now)
-    done = store.applied_through(tables.destination)
-    merged_already = done is not None and done >= through
-
-    if not merged_already:
-        destination = store.read(tables.destination)
-        latest_path = store.work_path(tables.destination, through, "latest")
+    destination = store.read(tables.destination)
+    # The same batches on the same snapshot are the same piece of work.
+    base = store.location(tables.destination).rstrip("/").rpartition("/")[2]
+    work = hashlib.sha256(json.dumps([base, spec.name, source, run, report.batches]).encode()).hexdigest()
+    notes = f"{store.folder(tables.destination)}/work/{work}"
+    finished = store.read_note(f"{notes}/snapshot")
+
+    if finished is None:
+        latest_path = store.new_path(tables.destination, f"work/{work}/latest")
         latest_bytes = write_measured(latest_changes(changes, spec), latest_path)
         latest = store.spark.read.parquet(latest_path)
         if not spec.dedupe_within_keys and merge_conflicts(
@@ -162,12 +149,41 @@ def apply_to_store(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
                             f"changes are compacted on {', '.join(spec.dedupe_keys)} but "
                             f"matched on {', '.join(spec.keys)}")
 
-    store.overwrite_batches(tables.archive, archive_rows(changes, spec), spec.batch_column,
-                            batches)
+    if store.read_note(f"{notes}/archive") is None:
+        store.overwrite_batches(tables.archive, archive_rows(changes, spec), spec.batch_column,
+                                batches, base)
+        store.write_note(f"{notes}/archive", True)
     _step(on_step, "archive")
-    if merged_already:
-        return report
 
+    if finished is None:
+        before = store.last_applied(tables.destination)
+        known = before.get(source, {})
+        same_run = known.get("batches", []) if run and known.get("run") == run else []
+        applied = before | {source: {"run": run, "batches": sorted({*same_run, *batches})}}
+        path = _write_merged(store, spec, tables, changes, latest, latest_bytes, destination,
+                             applied, report, now, max_broadcast_bytes)
+        finished = {"path": path, "actions": report.actions, "strategy": report.strategy}
+        store.write_note(f"{notes}/snapshot", finished)
+        report.snapshot_written = True
+    report.actions, report.strategy = finished["actions"], finished["strategy"]
+    _step(on_step, "snapshot")
+
+    if tables.report is not None:
+        counts = store.spark.createDataFrame(
+            [(max(batches), a, report.actions.get(a, 0)) for a in ACTIONS], REPORT_SCHEMA)
+        store.overwrite_batches(tables.report, counts, "batch_no", [max(batches)], base)
+        _step(on_step, "report")
+
+    store.publish_snapshot(tables.destination, finished["path"])
+    _step(on_step, "publish")
+    return report
+
+
+def _write_merged(store: ChangeStore, spec: MergeSpec, tables: TableFamily, changes: DataFrame,
+                  latest: DataFrame, latest_bytes: int, destination: DataFrame,
+                  applied_after: dict[str, dict], report: RunReport, now: datetime,
+                  max_broadcast_bytes: int) -> str:
+    """Write the merged destination as a new snapshot, count its actions; returns its folder."""
     report.strategy = choose_strategy(latest_bytes, max_broadcast_bytes)
     layout = store.bucketing(tables.destination)
     observations = []
@@ -193,20 +209,9 @@ def apply_to_store(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
     else:
         applied = apply_changes(destination, changes, spec, now, report.strategy, latest=latest)
         merged = merged_rows(observed(applied.classified), destination.columns, types, spec, now)
-    path = store.write_snapshot(tables.destination, merged, through)
+    path = store.write_snapshot(tables.destination, merged, applied_after)
     report.actions = {a: sum(int(o.get[a]) for o in observations) for a in ACTIONS}
-    report.snapshot_written = True
-    _step(on_step, "snapshot")
-
-    if tables.report is not None:
-        counts = store.spark.createDataFrame(
-            [(through, a, report.actions.get(a, 0)) for a in ACTIONS], REPORT_SCHEMA)
-        store.overwrite_batches(tables.report, counts, "batch_no", [through])
-        _step(on_step, "report")
-
-    store.publish_snapshot(tables.destination, path)
-    _step(on_step, "publish")
-    return report
+    return path
 
 
 def apply_pending(store: ChangeStore, spec: MergeSpec, tables: TableFamily, *,
@@ -217,21 +222,28 @@ def apply_pending(store: ChangeStore, spec: MergeSpec, tables: TableFamily, *,
 
     ``batches`` is ``"all"`` (every pending batch), ``"oldest"`` or explicit
     batch numbers.  The set is fixed at the start, so batches that arrive
-    during the run stay staged for the next one."""
+    during the run stay staged for the next one.  If the run before failed after
+    publishing, its batches are drained first; ``"oldest"`` then has done its work."""
     try:
         pending = store.pending_batches(tables.staging)
-        if batches == "all":
+        last = store.last_applied(tables.destination).get(tables.staging, {}).get("batches", [])
+        left = sorted(set(last) & set(pending))
+        store.drop_batches(tables.staging, spec.batch_column, left)
+        pending = [b for b in pending if b not in left]
+        if left and batches == "oldest":
+            chosen = []
+        elif batches == "all":
             chosen = pending
         elif batches == "oldest":
             chosen = pending[:1]
         else:
             chosen = sorted(set(batches) & set(pending))
         if not chosen:
-            return RunReport(spec.name, [], store.applied_through(tables.destination))
+            return RunReport(spec.name, [])
         spec.check_schemas(store.read(tables.staging).schema,
                            store.read(tables.destination).schema)
         changes = store.read(tables.staging).where(col(spec.batch_column).isin(*chosen))
-        report = apply_to_store(store, spec, tables, changes, chosen, now=now,
+        report = apply_to_store(store, spec, tables, changes, chosen, source=tables.staging, now=now,
                                 max_broadcast_bytes=max_broadcast_bytes, on_step=on_step)
         store.drop_batches(tables.staging, spec.batch_column, chosen)
         _step(on_step, "drain")

@@ -57,6 +57,3 @@ DECLARED = {
     "contact_preference": CONTACT_DESTINATION,
     "merge_settings": MERGE_SETTINGS,
 }
-
-OUTREACH_LISTED_NAMES = tuple(n for n, _ in OUTREACH_LISTED)
-CONTACT_LISTED_NAMES = tuple(n for n, _ in CONTACT_LISTED)

@@ -8,12 +8,16 @@ One catalog database holds, per base table ``t``:
   untouched.  The files stay where the loader put them, for the loader's own
   retention to clear.
 * ``t`` (or ``inc_t``) - the destination.  Each run writes a complete new
-  snapshot to a folder named for the last batch it contains and then points
-  the table at it (``ALTER TABLE ... SET LOCATION``), a single catalog
-  update.  The location therefore also records which batches the current
-  state already includes, which is what makes reruns safe.
-* ``archived_t`` - append-only history partitioned by batch number; a rerun
-  overwrites a batch's partition instead of appending it twice.
+  snapshot to its own folder, with a note beside it of the batches that each
+  source last had applied, and then points the table at it (``ALTER TABLE ...
+  SET LOCATION``).  That single catalog update publishes rows and note together,
+  which is what makes reruns safe.
+* ``archived_t`` - append-only history partitioned by batch number and by the run
+  that wrote it: a rerun overwrites what the same run wrote before, and a later
+  part of a batch is added.
+
+A batch number in staging names one load; rows that arrive after it was drained
+come under a new number.
 
 Only the catalog and the engine's own write paths are used: nothing here
 deletes files.
@@ -21,16 +25,18 @@ deletes files.
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagemerge.functions.names import quote
 
-_THROUGH = re.compile(r"through_batch=(-?\d+)(?:/|$)")
+#: Partition column of archives and reports that names the run; readers don't see it.
+RUN_COLUMN = "written_by_run"
 
 
 def _sql_text(value: str) -> str:
@@ -58,23 +64,28 @@ class ChangeStore:
     def folder(self, table: str) -> str:
         return f"{self.root}/{self.database}/{table}"
 
-    def snapshot_path(self, table: str, through: int | None) -> str:
-        """A fresh folder for one attempt at the snapshot holding batches up to ``through``.
+    def new_path(self, table: str, part: str) -> str:
+        """A fresh folder for one attempt, so a retry never writes over (or needs to clear)
+        the files of a failed one."""
+        return f"{self.folder(table)}/{part}/{uuid.uuid4().hex}"
 
-        Every attempt writes its own folder, so a retry never writes over
-        (or needs to clear) the files of a failed attempt."""
-        label = "initial" if through is None else f"through_batch={through}"
-        return f"{self.folder(table)}/snapshots/{label}/{uuid.uuid4().hex[:12]}"
+    def write_note(self, path: str, value: object) -> None:
+        """Keep a small value under ``path``; writing it again changes nothing."""
+        self.spark.createDataFrame([(json.dumps(value),)], "value string").coalesce(1) \
+            .write.mode("append").parquet(path)
 
-    def work_path(self, table: str, through: int, part: str) -> str:
-        """A fresh folder for an intermediate result of one run attempt."""
-        return f"{self.folder(table)}/work/through_batch={through}/{part}-{uuid.uuid4().hex[:12]}"
+    def read_note(self, path: str) -> object | None:
+        try:
+            row = self.spark.read.schema("value string").parquet(path).first()
+        except AnalysisException:
+            return None
+        return None if row is None else json.loads(row["value"])
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{quote(self.database)}.{quote(table)}")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+        return self.spark.table(self.name(table)).drop(RUN_COLUMN)
 
     # -- creating tables -------------------------------------------------
     def load_staging(self, table: str, rows: DataFrame, batch_column: str = "batch_no") -> None:
@@ -94,7 +105,7 @@ class ChangeStore:
         With ``buckets`` the table is bucketed on ``bucket_keys`` (the match
         keys), and every later snapshot keeps that layout, so merges read
         the destination without shuffling it."""
-        path = self.snapshot_path(table, None)
+        path = self.new_path(table, "snapshots")
         if buckets:
             rows.write.format("parquet").bucketBy(buckets, *bucket_keys) \
                 .option("path", path).saveAsTable(self.name(table))
@@ -104,8 +115,9 @@ class ChangeStore:
                            f"LOCATION {_sql_text(path)}")
 
     def create_partitioned(self, table: str, rows: DataFrame, batch_column: str = "batch_no") -> None:
-        """Create a table partitioned by batch holding ``rows`` (possibly none)."""
-        rows.write.format("parquet").partitionBy(batch_column) \
+        """Create a table partitioned by batch and run, holding ``rows`` (possibly none)."""
+        rows.withColumn(RUN_COLUMN, F.lit("initial")).write.format("parquet") \
+            .partitionBy(batch_column, RUN_COLUMN) \
             .option("path", self.folder(table)).saveAsTable(self.name(table))
 
     # -- staging batches -------------------------------------------------
@@ -124,30 +136,34 @@ class ChangeStore:
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS "
                            f"PARTITION ({quote(batch_column)} = {int(batch)})")
 
-    def register_partitions(self, table: str, batch_column: str, batches: Iterable[int]) -> None:
+    def register_partitions(self, table: str, batch_column: str, batches: Iterable[int],
+                            run: str | None = None) -> None:
         for batch in sorted(set(batches)):
             location = f"{self.folder(table)}/{batch_column}={int(batch)}"
+            partition = f"{quote(batch_column)} = {int(batch)}"
+            if run is not None:
+                location += f"/{RUN_COLUMN}={run}"
+                partition += f", {RUN_COLUMN} = {_sql_text(run)}"
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS "
-                           f"PARTITION ({quote(batch_column)} = {int(batch)}) "
-                           f"LOCATION {_sql_text(location)}")
+                           f"PARTITION ({partition}) LOCATION {_sql_text(location)}")
 
     # -- archive and run reports -----------------------------------------
     def overwrite_batches(self, table: str, rows: DataFrame, batch_column: str,
-                      batches: Sequence[int]) -> None:
-        """Overwrite the partitions of ``batches`` with ``rows``.
+                          batches: Sequence[int], run: str) -> None:
+        """Write ``rows`` as what ``run`` adds to the partitions of ``batches``.
 
-        Dynamic partition overwrite replaces only the partitions the rows
-        fall in, so a rerun rewrites a batch instead of appending it twice.
-        Table columns the rows lack are written as NULL, like an insert
-        that names only some columns."""
+        Dynamic partition overwrite replaces only what the same run wrote there
+        before, so a rerun repeats nothing and other runs' rows stay.  Table
+        columns the rows lack are written as NULL, like an insert that names only
+        some columns."""
         present = {c.lower() for c in rows.columns}
         shaped = [F.col(quote(f.name)) if f.name.lower() in present
                   else F.lit(None).cast(f.dataType).alias(f.name)
                   for f in self.read(table).schema.fields]
-        (rows.select(*shaped).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(batch_column)
+        (rows.select(*shaped, F.lit(run).alias(RUN_COLUMN)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(batch_column, RUN_COLUMN)
          .parquet(self.folder(table)))
-        self.register_partitions(table, batch_column, batches)
+        self.register_partitions(table, batch_column, batches, run)
 
     # -- destination snapshots -----------------------------------------
     def location(self, table: str) -> str:
@@ -155,10 +171,9 @@ class ChangeStore:
                 .where("col_name = 'Location'").collect())
         return rows[0]["data_type"] if rows else ""
 
-    def applied_through(self, table: str) -> int | None:
-        """Last batch the destination's current snapshot includes, if any."""
-        match = _THROUGH.search(self.location(table))
-        return int(match.group(1)) if match else None
+    def last_applied(self, table: str) -> dict[str, dict]:
+        """Per source, the last run in the current snapshot and the batches it applied."""
+        return self.read_note(f"{self.location(table)}-applied") or {}
 
     def bucketing(self, table: str) -> tuple[int, list[str]] | None:
         """(bucket count, bucket columns) of a bucketed table, else None."""
@@ -170,9 +185,11 @@ class ChangeStore:
         columns = [c.strip().strip("`").lower() for c in info["Bucket Columns"].strip("[]").split(",")]
         return int(info["Num Buckets"]), columns
 
-    def write_snapshot(self, table: str, rows: DataFrame, through: int) -> str:
-        """Write the next snapshot of ``table`` in the table's layout; returns its folder."""
-        path = self.snapshot_path(table, through)
+    def write_snapshot(self, table: str, rows: DataFrame, applied: dict[str, dict]) -> str:
+        """Write the next snapshot of ``table`` in the table's layout, and beside it what
+        :meth:`last_applied` will return once it is published; returns its folder."""
+        path = self.new_path(table, "snapshots")
+        self.write_note(f"{path}-applied", applied)
         layout = self.bucketing(table)
         if layout is None:
             rows.write.parquet(path)

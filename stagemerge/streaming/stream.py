@@ -11,9 +11,12 @@ Why this is exactly-once:
 
 * the stream's checkpoint records which files were consumed, so a restart
   never reads a finished micro-batch again;
-* a micro-batch replayed after a crash finds the destination already
-  pointing at its batch and only rewrites the archive partition it already
-  wrote, with the same rows.
+* a micro-batch replayed after a crash has the same number, and the
+  destination's snapshot names the stream, the micro-batch and the load batches
+  of it that are in, so only the others are applied.
+
+A load batch may come in any number of files and at any time, also after later
+batches: each micro-batch archives its own part and merges it.
 
 There is deliberately no watermark and no state store: late changes are
 applied like any other (the destination *is* the state), and a micro-batch
@@ -23,6 +26,7 @@ result does not depend on how files were grouped into triggers.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from datetime import datetime
 
@@ -46,14 +50,23 @@ def change_stream(spark: SparkSession, source: str, schema: StructType,
 
 
 def apply_micro_batch(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
-                      changes: DataFrame, *, now: datetime | None = None,
+                      changes: DataFrame, *, stream: str, epoch: int,
+                      now: datetime | None = None,
                       max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> list[RunReport]:
-    """Apply each load batch in ``changes`` alone, in ascending batch order."""
+    """Apply each load batch in ``changes`` alone, in ascending batch order, but for those
+    that the micro-batch ``epoch`` of ``stream`` has already applied."""
     batch = spec.batch_column
-    numbers = sorted(r[0] for r in changes.select(col(batch)).distinct().collect())
-    return [apply_to_store(store, spec, tables, changes.where(col(batch) == n), [n], now=now,
-                           max_broadcast_bytes=max_broadcast_bytes)
-            for n in numbers]
+    changes = changes.persist()
+    try:
+        numbers = sorted(r[0] for r in changes.select(col(batch)).distinct().collect())
+        last = store.last_applied(tables.destination).get(stream, {})
+        done = last.get("batches", []) if last.get("run") == str(epoch) else []
+        return [apply_to_store(store, spec, tables, changes.where(col(batch) == n), [n],
+                               source=stream, run=str(epoch), now=now,
+                               max_broadcast_bytes=max_broadcast_bytes)
+                for n in numbers if n not in done]
+    finally:
+        changes.unpersist()
 
 
 def apply_stream(changes: DataFrame, store: ChangeStore, spec: MergeSpec, tables: TableFamily,
@@ -66,7 +79,10 @@ def apply_stream(changes: DataFrame, store: ChangeStore, spec: MergeSpec, tables
     With ``available_now`` the query processes what has arrived and stops,
     which suits scheduled runs; otherwise it keeps running."""
     def process(frame: DataFrame, epoch_id: int) -> None:
-        for report in apply_micro_batch(store, spec, tables, frame, now=now,
+        # The checkpoint names the stream, so a new checkpoint starts a new one.
+        stream = store.spark.read.text(f"{checkpoint}/metadata").first()[0]
+        for report in apply_micro_batch(store, spec, tables, frame, stream=json.loads(stream)["id"],
+                                        epoch=epoch_id, now=now,
                                         max_broadcast_bytes=max_broadcast_bytes):
             if on_run is not None:
                 on_run(report)

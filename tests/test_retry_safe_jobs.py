@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
 from stagemerge.jobs import outreach
+from stagemerge.plans.apply import apply_changes
 from stagemerge.plans.jobs import ApplyError, apply_in_order, apply_pending
+from stagemerge.session import new_run_folder
 from stagemerge.sources.schemas import OUTREACH_STAGING
 from stagemerge.spec import MergeSpec
-from stagemerge.streaming.stream import change_stream, run_available
+from stagemerge.streaming.stream import apply_micro_batch, change_stream, run_available
 from tests.conftest import data_dir
 
 
@@ -25,6 +29,14 @@ def _same(left, right):
         assert right[name].exceptAll(left[name]).count() == 0, name
 
 
+def _files(store, tables):
+    """The files of all archive parts and of all snapshots written so far."""
+    return [{(p, p.stat().st_mtime_ns) for p in
+             pathlib.Path(store.folder(table).removeprefix("file:")).glob(pattern)}
+            for table, pattern in ((tables.archive, "batch_no=*/**/*.parquet"),
+                                   (tables.destination, "snapshots/*/*.parquet"))]
+
+
 @pytest.fixture(scope="module")
 def clean(spark):
     store, tables = outreach.open_store(spark, data_dir("sf0.001"), "clean")
@@ -43,9 +55,15 @@ def test_rerun_after_failure_matches_clean_run(spark, clean, failing_step):
     with pytest.raises(ApplyError, match=r"Error in apply_outreach_event_changes: lost executor"):
         apply_pending(store, outreach.SPEC, tables, batches=[21], now=outreach.RUN_CLOCK,
                       on_step=fail)
-    assert store.read(tables.destination).count() >= 0
+    before = _files(store, tables)
     apply_pending(store, outreach.SPEC, tables, batches=[21], now=outreach.RUN_CLOCK)
+    after = _files(store, tables)
+    assert before[0] <= after[0] and before[1] <= after[1]
+    assert before[0] == after[0]
+    assert (before[1] == after[1]) == (failing_step in ("snapshot", "publish", "drain"))
     _same(_state(store, tables), clean)
+    staged = outreach.staging_scan(spark, data_dir("sf0.001")).where("batch_no = 21")
+    assert store.read(tables.archive).count() == staged.count()
     report = apply_pending(store, outreach.SPEC, tables, batches=[21], now=outreach.RUN_CLOCK)
     assert report.batches == []
     _same(_state(store, tables), clean)
@@ -151,3 +169,75 @@ def test_stream_into_bucketed_destination_matches_in_order_runs(spark, plain_in_
     assert [r.actions for r in reports] == want_actions
     got = store.read(tables.destination)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _stage(store, tables, staging, batches):
+    store.load_staging(tables.staging, staging.where(F.col("batch_no").isin(*batches)))
+
+
+def _step_by_step(spark, staging, parts):
+    """The destination after applying each part of staging alone, by the pure rules."""
+    destination = outreach.destination_scan(spark, data_dir("sf0.001"))
+    for number, part in enumerate(parts):
+        result = apply_changes(destination, staging.where(part), outreach.SPEC, outreach.RUN_CLOCK)
+        path = new_run_folder(spark, f"expected-{number}")
+        result.destination.write.parquet(path)
+        destination = spark.read.parquet(path)
+    return destination
+
+
+def _same_rows(got, want):
+    want = want.select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_late_batch_with_a_lower_number_is_merged(spark):
+    staging = outreach.staging_scan(spark, data_dir("sf0.001"))
+    store, tables = outreach.open_store(spark, data_dir("sf0.001"), "late_batch")
+    for batch in (22, 21):
+        report = apply_pending(store, outreach.SPEC, tables, batches=[batch], now=outreach.RUN_CLOCK)
+        assert report.snapshot_written
+    _same_rows(store.read(tables.destination), _step_by_step(spark, staging, ["batch_no = 22", "batch_no = 21"]))
+
+
+def test_rerun_applies_only_what_arrived_since(spark):
+    staging = outreach.staging_scan(spark, data_dir("sf0.001"))
+    store, tables = outreach.open_store(spark, data_dir("sf0.001"), "new_arrivals", with_staging=False)
+    _stage(store, tables, staging, range(22, 28))
+
+    def fail(step):
+        if step == "publish":
+            raise RuntimeError("lost executor")
+
+    with pytest.raises(ApplyError, match="apply_outreach_event_changes: lost executor"):
+        apply_pending(store, outreach.SPEC, tables, now=outreach.RUN_CLOCK, on_step=fail)
+    _stage(store, tables, staging, [21, 28])
+    assert apply_pending(store, outreach.SPEC, tables, now=outreach.RUN_CLOCK).batches == [21, 28]
+    early = "batch_no BETWEEN 22 AND 27"
+    _same_rows(store.read(tables.destination), _step_by_step(spark, staging, [early, f"NOT {early}"]))
+    assert store.read(tables.archive).count() == staging.count()
+    assert store.pending_batches(tables.staging) == []
+
+
+def test_stream_applies_every_file_of_a_batch(spark):
+    staging = outreach.staging_scan(spark, data_dir("sf0.001")).where("batch_no < 23")
+    store, tables = outreach.open_store(spark, data_dir("sf0.001"), "split_batches", with_staging=False)
+    parts = [f"batch_no = {b} AND kafka_offset % 2 = {odd}" for odd in (0, 1) for b in (21, 22)]
+    for part in parts:
+        staging.where(part).coalesce(1).write.mode("append").parquet(f"{store.root}/landing")
+        run_available(change_stream(spark, f"{store.root}/landing", OUTREACH_STAGING), store,
+                      outreach.SPEC, tables, f"{store.root}/checkpoint", now=outreach.RUN_CLOCK)
+    _same_rows(store.read(tables.destination), _step_by_step(spark, staging, parts))
+    assert store.read(tables.archive).count() == staging.count()
+
+
+def test_replayed_micro_batch_applies_only_its_open_batches(spark):
+    staging = outreach.staging_scan(spark, data_dir("sf0.001")).where("batch_no < 23")
+    store, tables = outreach.open_store(spark, data_dir("sf0.001"), "replay", with_staging=False)
+    run = {"stream": "s", "epoch": 4, "now": outreach.RUN_CLOCK}
+    first = staging.where("batch_no = 21")
+    assert len(apply_micro_batch(store, outreach.SPEC, tables, first, **run)) == 1
+    replayed = apply_micro_batch(store, outreach.SPEC, tables, staging, **run)
+    assert [r.batches for r in replayed] == [[22]]
+    assert apply_micro_batch(store, outreach.SPEC, tables, staging, **run) == []
+    assert store.read(tables.archive).count() == staging.count()
