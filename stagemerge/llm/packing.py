@@ -12,17 +12,21 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 600_000
-POOL = 2000
+CACHED_RUNS = 600_000
+POOL_ROWS = 2000
+POOL_BYTES = 16_000_000
 
 
 @dataclass
@@ -71,20 +75,18 @@ def pack(examples: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_
     limits = np.array([length, max_segments, max_loss_tokens or length])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(Tokenizer.from_str(vocabulary))
+        encode = text_encoder(vocabulary)
         number = TaskContext.get().partitionId() << 36
         packer, end = Packer(limits), np.array([end_id], "<u4")
-        for batch in batches:
-            for first in range(0, batch.num_rows, POOL):
-                part = batch.slice(first, POOL)
-                prompts, texts = (encode([t or "" for t in part.column(c).to_pylist()]) for c in (2, 1))
-                made = []
-                for example, prompt, text in zip(part.column(0).to_pylist(), prompts, texts):
-                    tokens = np.concatenate((prompt, text, end))
-                    made.append(Piece(example, tokens, len(prompt), 0, len(tokens)))
-                sequences = packer.add(made)
-                yield _rows(sequences, number, id_arrow)
-                number += len(sequences)
+        for part in (p for batch in batches for p in pools(batch)):
+            made = []
+            for example, prompt, text in zip(part.column(0).to_pylist(), encode(part.column(2)),
+                                             encode(part.column(1))):
+                tokens = np.concatenate((prompt, text, end))
+                made.append(Piece(example, tokens, len(prompt), 0, len(tokens)))
+            sequences = packer.add(made)
+            yield _rows(sequences, number, id_arrow)
+            number += len(sequences)
         yield _rows(packer.finish(), number, id_arrow)
 
     chosen = examples.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
@@ -96,40 +98,71 @@ def pack(examples: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_
              "example_tokens long, sequence_id long, offset long")
 
 
-class WordEncoder:
-    """Token ids of texts, encoding each different word once.
+class TextEncoder:
+    """Token ids of texts, encoding each different word of a pool once.
 
     Holds for tokenizers that drop white space and case and never merge across white
-    space.  A new word of plain ASCII is put together from the runs of letters, single digits
-    and runs of signs that such a tokenizer splits it into; there are far fewer of them."""
+    space.  A word of plain ASCII is put together from the runs of letters, single digits and
+    runs of signs that such a tokenizer splits it into.  There are far fewer of them; they and all
+    other words are kept from pool to pool."""
 
     RUNS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.known: dict[str, bytes] = {}
         self.runs: dict[str, bytes] = {}
         marks = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
         self.marks = re.compile("|".join(map(re.escape, marks)) or r"(?!)")
 
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        for kept in (self.known, self.runs):
-            if len(kept) > CACHED_WORDS:
-                kept.clear()
-        new = set().union(*split).difference(self.known)
-        plain = {w: self.RUNS.findall(w.lower()) for w in new
-                 if w.isascii() and w.isprintable() and not self.marks.search(w)}
-        self._encode(self.runs, {r for runs in plain.values() for r in runs}.difference(self.runs))
-        self._encode(self.known, new.difference(plain))
-        for word, runs in plain.items():
-            self.known[word] = b"".join(map(self.runs.__getitem__, runs))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
-
-    def _encode(self, kept: dict[str, bytes], new: set[str]) -> None:
-        listed = list(new)
-        for word, made in zip(listed, self.tokenizer.encode_batch_fast(listed, add_special_tokens=False)):
-            kept[word] = np.array(made.ids, "<u4").tobytes()
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        spaced = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        words = pc.split_pattern(spaced, " ")
+        coded = words.flatten().dictionary_encode()
+        made = self._words(coded.dictionary.to_pylist())
+        ids, sizes = np.frombuffer(b"".join(made), "<u4"), np.array([len(m) // 4 for m in made], int)
+        used = coded.indices.to_numpy()
+        ends = np.cumsum(sizes[used])
+        moved = (np.cumsum(sizes) - sizes)[used] - (ends - sizes[used])
+        flat = ids[np.repeat(moved, sizes[used]) + np.arange(sizes[used].sum())]
+        cuts = np.append(0, ends)[words.offsets.to_numpy()].tolist()
+        return [flat[start:end] for start, end in zip(cuts, cuts[1:])]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        if len(self.runs) > CACHED_RUNS:
+            self.runs.clear()
+        split = [self.RUNS.findall(w.lower()) if w.isascii() and w.isprintable()
+                 and not self.marks.search(w) else [w] for w in words]
+        new = list(set(chain.from_iterable(split)).difference(self.runs))
+        self.runs.update(zip(new, self._encode(new)))
+        return [b"".join(map(self.runs.__getitem__, runs)) for runs in split]
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        if not words:
+            return []
+        made = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(made.ids, "<u4").tobytes()
+        sizes = np.bincount(np.array(made.word_ids, int), minlength=len(words))
+        ends = (np.cumsum(sizes) * 4).tolist()
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """One encoder for all tasks that a Python process runs."""
+    return TextEncoder(Tokenizer.from_str(vocabulary))
+
+
+def pools(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a bounded number of rows and, unless one row exceeds it, of bytes."""
+    sizes = [sum(filter(None, s)) for s in zip(*(pc.binary_length(c).to_pylist()
+                                                 for c in batch.columns[1:]))]
+    first = held = 0
+    for row, size in enumerate(sizes):
+        if row > first and (row - first == POOL_ROWS or held + size > POOL_BYTES):
+            yield batch.slice(first, row - first)
+            first, held = row, 0
+        held += size
+    yield batch.slice(first)
 
 
 class Packer:
