@@ -3,7 +3,7 @@
 Contact preferences are keyed by ``id`` alone, ordered by ``change_ts_ms``,
 loaded at ``loaded_at`` and stamped in ``merged_at``: none of the default
 timestamp names apply, which is what this description exercises.  Changes
-with equal change times go to the later load.
+with equal change times go to the later load, then to the greater operation code.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ SPEC = MergeSpec(
     name="apply_contact_preference_changes", namespace="engagement", table=TABLE,
     columns=[n for n, _ in CONTACT_LISTED], keys=["id"],
     source_ts="change_ts_ms", created_ts="loaded_at", modified_ts="merged_at",
-    tie_breakers=["loaded_at"],
+    tie_breakers=["loaded_at", "op"],
 )
 
 # The archive of contact changes: listed columns, load time, batch number.

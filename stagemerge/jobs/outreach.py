@@ -44,6 +44,8 @@ KEYS_TEXT = "id, client_id"
 # Messages carry their Kafka position; equal source times go to the later message.
 TIE_BREAKERS = ("kafka_offset", "kafka_partition")
 KAFKA_POSITION = ("kafka_partition", "kafka_offset")
+# The archive keeps no position: later arrival, later load, then the greatest values.
+HISTORY_TIE_BREAKERS = ("kafka_timestamp_ms", "dw_created_timestamp_ms", *split_names(LISTED_TEXT))
 
 # The clock of the packaged runs, UTC wall clock.
 RUN_CLOCK = datetime(2024, 4, 1, 0, 0, 0)

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stagemerge.functions.ops import UPDATE_OP
-from stagemerge.jobs.outreach import (ARCHIVE, KAFKA_POSITION, RUN_CLOCK, SPEC, _base, _latest,
-                                      _staging, _target)
+from stagemerge.jobs.outreach import (ARCHIVE, HISTORY_TIE_BREAKERS, KAFKA_POSITION, RUN_CLOCK,
+                                      SPEC, _base, _latest, _staging, _target)
 from stagemerge.operators import changes as ch
 from stagemerge.operators import merge as mg
 from stagemerge.operators import reports as rp
+from stagemerge.operators.upkeep import row_copies, validity_periods
 from stagemerge.plans.apply import apply_changes, archive_rows
 from stagemerge.sources.tables import read_table
 
@@ -134,3 +135,19 @@ def blind_appended_changes(spark: SparkSession, folder: str) -> DataFrame:
     rows = rp.blind_appended(_staging(spark, folder), SPEC)
     return ch.project_columns(rows, [*SPEC.columns, SPEC.batch_column, *KAFKA_POSITION])
 
+
+
+def entity_validity_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each version that archived and pending changes gave an (id, client_id), and its end."""
+    return validity_periods(_archive_after_run(spark, folder), SPEC, HISTORY_TIE_BREAKERS)
+
+
+def broadcast_vs_shuffle_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the flagship run's result, and its copies under each merge shape.
+
+    Forces the broadcast shape whatever the changes' size, to compare the two; runs that
+    write tables measure the changes first."""
+    target, staging = _target(spark, folder), _staging(spark, folder)
+    results = [apply_changes(target, staging, SPEC, RUN_CLOCK, shape).destination
+               for shape in ("broadcast", "shuffle")]
+    return row_copies(*results, target.columns, ("broadcast_copies", "shuffle_copies"))

@@ -7,7 +7,7 @@ with its own snapshot, so a failed rebuild resumes where it stopped and the
 lineage never grows beyond one batch.
 
 Archived rows keep no Kafka position, so changes with equal source times
-are ordered by arrival time and then load time instead.
+are ordered by arrival time, load time and then their values instead.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stagemerge.jobs import outreach
+from stagemerge.operators.upkeep import compare_keys
 from stagemerge.plans.apply import archive_rows
 from stagemerge.plans.jobs import TableFamily, apply_in_order
 from stagemerge.session import new_database_name, new_run_folder
@@ -22,10 +23,6 @@ from stagemerge.sources.schemas import OUTREACH_ARCHIVE, OUTREACH_DESTINATION
 from stagemerge.sources.store import ChangeStore
 from stagemerge.sources.tables import read_table
 
-# Ties on source time in replayed history: later arrival, then later load.
-HISTORY_TIE_BREAKERS = ("kafka_timestamp_ms", "dw_created_timestamp_ms")
-
-
 def replay(store: ChangeStore, tables: TableFamily, history: DataFrame, spec, now) -> DataFrame:
     """Apply ``history`` (rows in archive shape) batch by batch; the final destination."""
     store.load_staging(tables.staging, history, spec.batch_column)
@@ -36,7 +33,7 @@ def replay(store: ChangeStore, tables: TableFamily, history: DataFrame, spec, no
 def rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The outreach target rebuilt from the archive and pending staging alone."""
     spec = outreach.SPEC.with_options(name="rebuild_outreach_event",
-                                      tie_breakers=HISTORY_TIE_BREAKERS)
+                                      tie_breakers=outreach.HISTORY_TIE_BREAKERS)
     history = read_table(spark, folder, outreach.ARCHIVE).unionByName(
         archive_rows(outreach.staging_scan(spark, folder), spec))
     store = ChangeStore.create(spark, new_database_name(), new_run_folder(spark, "rebuild"))
@@ -45,3 +42,11 @@ def rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
                            bucket_keys=spec.keys, buckets=outreach.snapshot_buckets(spark))
     store.create_partitioned(tables.archive, spark.createDataFrame([], OUTREACH_ARCHIVE))
     return replay(store, tables, history, spec, outreach.RUN_CLOCK)
+
+
+def archive_replay_matches_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key, whether the rebuilt target holds the same rows as the one applied in order."""
+    spec = outreach.SPEC
+    return compare_keys(outreach.apply_batches_in_order(spark, folder),
+                        rebuild_from_archive(spark, folder), spec.columns, spec.keys,
+                        ("applied_rows", "rebuilt_rows"))

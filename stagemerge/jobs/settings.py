@@ -11,15 +11,22 @@ tie-breaking columns and how to load them into a store.
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagemerge.functions.names import clean_name
 from stagemerge.jobs import contact, outreach
 from stagemerge.operators import settings as st
-from stagemerge.plans.jobs import RunReport, apply_pending
+from stagemerge.plans.jobs import TableFamily, apply_pending, apply_to_store
+from stagemerge.sources.store import ChangeStore
 from stagemerge.sources.tables import read_table
-from stagemerge.spec import MergeSpec, SpecError
+from stagemerge.spec import BATCH_COLUMN, MergeSpec, SpecError
+
+LOG = logging.getLogger(__name__)
 
 SETTINGS = "merge_settings"
 # The description apply_from_settings runs: outreach events matched by id alone.
@@ -71,47 +78,55 @@ def spec_for(spark: SparkSession, folder: str, file_name: str) -> MergeSpec:
     return MergeSpec.from_settings(raw, tie_breakers=tie_breakers)
 
 
-def _run(spark: SparkSession, folder: str, spec: MergeSpec, store_tables=None) -> tuple:
-    if spec.table not in FAMILIES:
-        raise SpecError(f"Error in {spec.name}: no tables known for {spec.table}")
-    staging, destination, _, open_store = FAMILIES[spec.table]
-    spec.check_schemas(read_table(spark, folder, staging).schema,
-                       read_table(spark, folder, destination).schema)
-    store, tables = store_tables or open_store(spark, folder, spec.name)
-    report = apply_pending(store, spec, tables, batches="all", now=outreach.RUN_CLOCK)
-    return store, tables, report
-
-
 def apply_from_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Run the description named ``apply_outreach_event_by_id``; the new target."""
     spec = spec_for(spark, folder, BY_ID_RUN)
-    store, tables, _ = _run(spark, folder, spec)
+    if spec.table not in FAMILIES:
+        raise SpecError(f"Error in {spec.name}: no tables known for {spec.table}")
+    store, tables = FAMILIES[spec.table][3](spark, folder, spec.name)
+    apply_pending(store, spec, tables, batches="all", now=outreach.RUN_CLOCK)
     return store.read(tables.destination)
 
 
+def _apply_alone(store: ChangeStore, shared: TableFamily, spec: MergeSpec, number: int) -> tuple:
+    """Apply all staged rows to a branch of the destination; staging stays full.
+
+    Returns the staged, updated, deleted, inserted and resulting rows."""
+    changes = store.read(shared.staging)
+    spec.check_schemas(changes.schema, store.read(shared.destination).schema)
+    own = replace(shared, destination=f"{shared.destination}_{number}",
+                  archive=f"{shared.archive}_{number}")
+    store.branch(own.destination, store.location(shared.destination))
+    store.create_partitioned(own.archive, store.read(shared.archive).limit(0), spec.batch_column)
+    report = apply_to_store(store, spec, own, changes, store.pending_batches(own.staging),
+                            source=own.staging, now=outreach.RUN_CLOCK)
+    return (changes.count(), *[report.actions[a] for a in ("update", "delete", "insert")],
+            store.read(own.destination).count())
+
+
 def apply_all_settings(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every valid description against its own tables, in file-name order.
-
-    Descriptions of the same table share one store, so they run one after
-    the other like alternative procedures on one schedule: the first drains
-    staging and later ones find nothing pending.  Returns one report row per
-    valid description: the batches it applied, the merge actions and the
-    destination's size afterwards."""
-    resolved = st.resolve_settings(settings_rows(spark, folder)).select("file_name").collect()
-    names = sorted(r["file_name"] for r in resolved)
-    stores: dict[str, tuple] = {}
-    reports: list[tuple[RunReport, str, int]] = []
-    for name in names:
-        spec = spec_for(spark, folder, name)
-        if spec.table not in FAMILIES:
-            continue
-        store, tables, report = _run(spark, folder, spec, stores.get(spec.table))
-        stores[spec.table] = (store, tables)
-        reports.append((report, spec.table, store.read(tables.destination).count()))
-    rows = [(r.name, table, r.batches, *[r.actions.get(a) for a in
-                                         ("update", "delete", "keep", "insert", "noop")], size)
-            for r, table, size in reports]
-    return spark.createDataFrame(rows, "file_name string, table_name string, "
-                                       "batches array<int>, updated long, deleted long, "
-                                       "kept long, inserted long, noop long, "
-                                       "destination_rows long")
+    """Run every valid description; one report row for each.
+
+    Descriptions of one table are alternatives: each applies all staged rows as one
+    batch to its own branch of the destination, and staging is emptied after the last.
+    A description that fails is reported as not applied, with its cause in the log,
+    and the others still run."""
+    resolved = st.resolve_settings(settings_rows(spark, folder)).select("file_name", "table_name")
+    stores: dict[str, tuple[ChangeStore, TableFamily]] = {}
+    rows = []
+    for number, (name, table) in enumerate(sorted(map(tuple, resolved.collect()))):
+        try:
+            spec = spec_for(spark, folder, name)
+            if table not in FAMILIES:
+                raise SpecError(f"Error in {name}: no tables known for {table}")
+            if table not in stores:
+                stores[table] = FAMILIES[table][3](spark, folder, f"all_{table}")
+            rows.append((name, table, True, *_apply_alone(*stores[table], spec, number)))
+        except (SpecError, PySparkException) as problem:
+            LOG.warning("%s was not applied: %s", name, problem)
+            rows.append((name, table, False, *[None] * 5))
+    for store, tables in stores.values():
+        store.drop_batches(tables.staging, BATCH_COLUMN, store.pending_batches(tables.staging))
+    return spark.createDataFrame(
+        rows, "file_name string, table_name string, applied boolean, staged long, updated long, "
+              "deleted long, inserted long, rows_after long")

@@ -21,6 +21,7 @@ from stagemerge.functions.names import col, lookup
 from stagemerge.functions.ops import is_change_op, is_upsert_op
 from stagemerge.operators import merge as mg
 from stagemerge.operators.changes import latest_per_key, number_within_groups
+from stagemerge.operators.upkeep import compare_keys
 from stagemerge.spec import HELPER_PREFIX, MergeSpec
 
 WINNER = HELPER_PREFIX + "win_"
@@ -246,29 +247,11 @@ def removed_keys(base: DataFrame, latest: DataFrame, spec: MergeSpec) -> DataFra
 def snapshot_diff(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys (NULL equal to NULL) whose bag of rows differs between two snapshots.
 
-    ``exceptAll`` both ways gives the exact bag difference; only keys found
-    there are counted and joined, so unchanged keys never meet in a join."""
-    key_cols = [col(k).alias(k) for k in keys]
-    changed = (before.exceptAll(after).select(*key_cols)
-               .unionByName(after.exceptAll(before).select(*key_cols)).distinct())
-
-    def counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*key_cols).agg(F.count(F.lit(1)).alias(name))
-
-    def null_safe(left: DataFrame, right: DataFrame) -> DataFrame:
-        renamed = right.select(*[col(k).alias(WINNER + k) for k in keys],
-                               *[c for c in right.columns if c not in keys])
-        cond = _all([col(k).eqNullSafe(col(WINNER + k)) for k in keys])
-        return left.join(renamed, cond, "left").drop(*[WINNER + k for k in keys])
-
-    joined = null_safe(null_safe(changed, counts(before, "before_rows")),
-                       counts(after, "after_rows"))
-    before_rows = F.coalesce(F.col("before_rows"), F.lit(0))
-    after_rows = F.coalesce(F.col("after_rows"), F.lit(0))
-    return joined.select(*[col(k) for k in keys], before_rows.alias("before_rows"),
-                         after_rows.alias("after_rows"),
-                         F.when(before_rows == 0, "inserted").when(after_rows == 0, "deleted")
-                         .otherwise("changed").alias("change"))
+    Copies are counted per whole row first, so each snapshot is computed once."""
+    compared = compare_keys(before, after, before.columns, keys, ("before_rows", "after_rows"))
+    return compared.where("NOT matches").drop("matches").withColumn(
+        "change", F.when(F.col("before_rows") == 0, "inserted")
+        .when(F.col("after_rows") == 0, "deleted").otherwise("changed"))
 
 
 def versioned_history(rows: DataFrame, spec: MergeSpec, entity: str = "id") -> DataFrame:

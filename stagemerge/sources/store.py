@@ -173,7 +173,25 @@ class ChangeStore:
 
     def last_applied(self, table: str) -> dict[str, dict]:
         """Per source, the last run in the current snapshot and the batches it applied."""
-        return self.read_note(f"{self.location(table)}-applied") or {}
+        return self._note_of(self.location(table)).get("applied", {})
+
+    def _note_of(self, snapshot: str) -> dict:
+        return self.read_note(f"{snapshot}-applied") or {}
+
+    def history(self, table: str) -> list[tuple[str, dict[str, dict]]]:
+        """The folders of the snapshots that led to the current one, oldest first, each with
+        what :meth:`last_applied` returned for it."""
+        path, found = self.location(table), []
+        while path:
+            note = self._note_of(path)
+            found.append((path, note.get("applied", {})))
+            path = note.get("follows")
+        return found[::-1]
+
+    def branch(self, name: str, snapshot: str) -> None:
+        """Create the table ``name`` on an existing snapshot, whose files it shares; tables on
+        one snapshot go on apart."""
+        self.spark.sql(f"CREATE TABLE {self.name(name)} USING parquet LOCATION {_sql_text(snapshot)}")
 
     def bucketing(self, table: str) -> tuple[int, list[str]] | None:
         """(bucket count, bucket columns) of a bucketed table, else None."""
@@ -189,7 +207,7 @@ class ChangeStore:
         """Write the next snapshot of ``table`` in the table's layout, and beside it what
         :meth:`last_applied` will return once it is published; returns its folder."""
         path = self.new_path(table, "snapshots")
-        self.write_note(f"{path}-applied", applied)
+        self.write_note(f"{path}-applied", {"applied": applied, "follows": self.location(table)})
         layout = self.bucketing(table)
         if layout is None:
             rows.write.parquet(path)
