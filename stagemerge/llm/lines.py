@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagemerge.llm.storage import unused_name
+from stagemerge.llm.sketches import near_copies, with_bands
+from stagemerge.llm.storage import materialize, unused_name
 
 
 def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col: str = "text",
@@ -19,9 +20,10 @@ def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col:
     column ``dropped_lines`` that counts them.
 
     Lines are compared without surrounding white space, and blank lines always
-    stay.  Copies of a page within its site count as one page, so a page copied
-    a thousand times is not its own boilerplate.  A line needs ``min_pages``
-    pages, which keeps small sites whole.  Rows with a null site form one site.
+    stay.  Copies and near copies of a page within its site count as one page, in
+    a line's count and in the site's, so a page copied a thousand times with a few
+    words changed is not its own boilerplate.  A line needs ``min_pages`` pages,
+    which keeps small sites whole.  Rows with a null site form one site.
     Null texts stay null; a text whose lines all go becomes empty.
 
     A site can have at most (lines per page / ``max_ratio``) such lines, so the
@@ -31,10 +33,16 @@ def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col:
     site = F.xxhash64(F.lit("site"), F.col(site_col).cast("string"))
     keys = F.array_distinct(F.transform(_lines(F.col(text_col)), _line_key))
     pages = (docs.where(F.col(text_col).isNotNull())
-             .select(site.alias("site"), F.xxhash64(text_col).alias("page"), keys.alias("keys"))
-             .dropDuplicates(["site", "page"]))
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    frequent = (pages.select("site", F.explode("keys").alias("key")).where("key IS NOT NULL")
+             .select(site.alias("site"), F.xxhash64(site, text_col).alias("page"),
+                     keys.alias("keys"), F.col(text_col).cast("string").alias("text")))
+    pages = materialize(with_bands(pages, "text", "bands").dropDuplicates(["page"]), "pages")
+    copies = near_copies(pages, "site", "page", "bands")
+    pages = (pages.join(copies, F.col("page") == F.col("node"), "left")
+             .select("site", F.coalesce("root", "page").alias("page"), "keys"))
+    totals = (pages.select("site", "page").distinct()
+              .groupBy("site").agg(F.count("*").alias("pages")))
+    frequent = (pages.select("site", "page", F.explode("keys").alias("key"))
+                .where("key IS NOT NULL").distinct()
                 .groupBy("site", "key").agg(F.count("*").alias("held"))
                 .where(F.col("held") >= min_pages)
                 .join(totals, "site").where(F.col("held") > max_ratio * F.col("pages"))

@@ -36,6 +36,37 @@ def test_matches_a_plain_count(spark):
     assert got[0]["boilerplate"] == "x" and len(got) == len(rows)
 
 
+def test_near_copies_count_as_one_page(spark):
+    """A third of a site are edits of one page; its text stays, and the menu goes everywhere."""
+    rng = random.Random(5)
+
+    def page():
+        return [" ".join(f"w{rng.randrange(3000)}" for _ in range(50)) for _ in range(8)]
+
+    original = page()
+    pages = [original]
+    for edits in [1] * 60 + [4] * 39:
+        copy = [line.split() for line in original]
+        for _ in range(edits):
+            rng.choice(copy)[rng.randrange(50)] = f"edit{rng.randrange(10**6)}"
+        pages.append([" ".join(words) for words in copy])
+    pages += [page() for _ in range(200)]
+    rows = [(i, "site", "\n".join(["home about contact", *lines])) for i, lines in enumerate(pages)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r["doc_id"]: r["text"] for r in drop_boilerplate_lines(frame).collect()}
+    assert got == {i: "\n".join(lines) for i, lines in enumerate(pages)}
+
+
+def test_menus_go_from_pages_that_are_mostly_menu(spark):
+    menu = "\n".join(f"section {i} of the menu" for i in range(20))
+    rng = random.Random(6)
+    own = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(15)) for _ in range(200)]
+    frame = spark.createDataFrame([(i, "site", f"{menu}\n{text}") for i, text in enumerate(own)],
+                                  "doc_id long, source string, text string")
+    got = drop_boilerplate_lines(frame).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == own
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, source string, text string")
     assert drop_boilerplate_lines(frame).count() == 0
