@@ -10,7 +10,9 @@ Vectors get one more coordinate that makes them all equally long.  The largest
 inner product is then the smallest distance, which is what clusters need.
 
 Long lists are dealt into blocks of bounded size, so a list that many equal
-vectors fall into is shared by many tasks.
+vectors fall into is shared by many tasks.  The queries that reach a list are dealt
+into parts in the same way, and every part meets every block, so a task's memory
+depends neither on the number of vectors nor on the number of queries.
 """
 
 from __future__ import annotations
@@ -32,9 +34,8 @@ from stagemerge.llm.storage import materialize
 class CentroidGraph:
     centroids: np.ndarray
     links: np.ndarray
-    #: Vectors whose nearest centroid this is, and blocks in its list.
+    #: Vectors whose nearest centroid this is.
     own: np.ndarray | None = None
-    blocks: np.ndarray | None = None
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, degree: int = 16, rounds: int = 12):
@@ -83,7 +84,7 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id",
                     vector_col: str = "embedding", k: int = 20, ratio: float = 1.25,
                     boundary: float = 1.03, copies: int = 4, sample_rows: int = 20_000,
-                    block_rows: int = 4096) -> DataFrame:
+                    block_rows: int = 4096, part_rows: int = 4096) -> DataFrame:
     """``query_id``, ``rank``, ``id`` and ``score`` of the ``k`` nearest vectors of each query.
 
     A query never finds its own id.  Equal scores go to the smaller id.  Scores are
@@ -114,14 +115,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
     graph.own, held = np.zeros(lists, int), np.zeros(lists, int)
     for row in sizes:
         graph.own[row["list"]], held[row["list"]] = row["own"], row["n"]
-    graph.blocks = -(-held // block_rows)
-    blocks = F.element_at(F.array(*map(F.lit, graph.blocks.tolist())), F.col("list") + 1)
-    filed = filed.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-
-    posted = _ask(asked.select("id", "vector"), graph, ratio, k + 1)
+    routes = materialize(_route(asked.select("id", "vector"), graph, ratio, k + 1), "routes")
+    reached = np.zeros(lists, int)
+    for row in routes.select(F.explode("lists").alias("list")).groupBy("list").count().collect():
+        reached[row["list"]] = row["count"]
+    filed, posted = _deal(filed, routes.withColumn("list", F.explode("lists")),
+                          -(-held // block_rows), -(-reached // part_rows))
     search = _best_in_block(k, to_arrow_type(id_type).to_pandas_dtype())
     name = id_type.simpleString()
-    found = (filed.groupBy("list", "block").cogroup(posted.groupBy("list", "block"))
+    task = ["list", "block", "part"]
+    found = (filed.groupBy(*task).cogroup(posted.groupBy(*task))
              .applyInPandas(search, f"query_id {name}, id {name}, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
@@ -168,27 +171,39 @@ def _file(vectors: DataFrame, graph: CentroidGraph, longest: float, boundary: fl
     return vectors.mapInArrow(run, f"id {name}, vector array<double>, list int, own boolean")
 
 
-def _ask(queries: DataFrame, graph: CentroidGraph, ratio: float, least: int) -> DataFrame:
-    """A row for each block of each list that a query reaches."""
+def _route(queries: DataFrame, graph: CentroidGraph, ratio: float, least: int) -> DataFrame:
+    """The queries with the ``lists`` that each one reaches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, lists, blocks = [], [], []
             whole = _matrix(batch.column(1))
             norms = np.linalg.norm(whole, axis=1, keepdims=True)
-            for i, query in enumerate(np.column_stack([whole / norms, np.zeros(len(whole))])):
-                for found in graph.reachable(query, ratio, least).tolist():
-                    for block in range(graph.blocks[found]):
-                        rows.append(i)
-                        lists.append(found)
-                        blocks.append(block)
-            places = pa.array(rows, pa.int64())
+            lists = [graph.reachable(query, ratio, least)
+                     for query in np.column_stack([whole / norms, np.zeros(len(whole))])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(places), batch.column(1).take(places),
-                 pa.array(lists, pa.int32()), pa.array(blocks, pa.int32())],
-                ["id", "vector", "list", "block"])
+                [batch.column(0), batch.column(1), pa.array(lists, pa.list_(pa.int32()))],
+                ["id", "vector", "lists"])
 
     name = queries.schema["id"].dataType.simpleString()
-    return queries.mapInArrow(run, f"id {name}, vector array<double>, list int, block int")
+    return queries.mapInArrow(run, f"id {name}, vector array<double>, lists array<int>")
+
+
+def _deal(filed: DataFrame, posted: DataFrame, blocks: np.ndarray,
+          parts: np.ndarray) -> tuple[DataFrame, DataFrame]:
+    """Give each candidate a block and each query a part of its list, and copy both so that
+    every part of a list meets every block once."""
+    def of_list(counts: np.ndarray):
+        return F.element_at(F.array(*map(F.lit, counts.tolist())), F.col("list") + 1).cast("int")
+
+    def own(counts: np.ndarray):
+        return F.pmod(F.xxhash64("id"), of_list(counts)).cast("int")
+
+    def every(counts: np.ndarray):
+        count = of_list(counts)
+        return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
+
+    columns = ["id", "vector", "list"]
+    return (filed.select(*columns, own(blocks).alias("block"), every(parts).alias("part")),
+            posted.select(*columns, every(blocks).alias("block"), own(parts).alias("part")))
 
 
 def _best_in_block(k: int, id_type):

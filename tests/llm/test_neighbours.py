@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from stagemerge.llm import neighbours
 from stagemerge.llm.neighbours import nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<double>, list int"
@@ -39,6 +40,28 @@ def test_recall_with_unequal_lengths_and_many_equal_vectors(spark):
     assert got[2500] == want[2500]
 
 
+def test_no_task_gets_more_than_a_part_of_the_queries(spark, monkeypatch):
+    plain = neighbours._best_in_block
+
+    def bounded(*args):
+        search = plain(*args)
+
+        def checked(candidates, queries):
+            assert len(queries) <= 150 and len(candidates) <= 300
+            return search(candidates, queries)
+        return checked
+
+    monkeypatch.setattr(neighbours, "_best_in_block", bounded)
+    rng = np.random.default_rng(8)
+    rows = {i: rng.normal(size=8) for i in range(600)}
+    vectors = spark.createDataFrame([(i, v.tolist(), 0) for i, v in rows.items()], SCHEMA)
+    got = {}
+    for row in nearest_vectors(vectors, vectors, k=5, ratio=100.0, block_rows=200,
+                               part_rows=100).orderBy("rank").collect():
+        got.setdefault(row["query_id"], []).append(row["id"])
+    assert got == brute_force(rows, range(600), 5)
+
+
 def test_odd_vectors(spark):
     rows = [(1, [1.0, 0.0], 0), (2, [0.5, 0.5], 0), (2, [0.5, 0.5], 0), (3, None, 0), (4, [], 0),
             (5, [0.0, 0.0], 0), (6, [1.0, None], 0), (7, [float("nan"), 1.0], 0),
