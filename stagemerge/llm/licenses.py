@@ -3,15 +3,19 @@
 Text and templates are reduced to lower-case words, and a passage matches a
 template when the Dice coefficient of their word pairs reaches a threshold.
 A passage is a run of sentences or lines.  Two sets can only be that alike if
-their sizes are close, so each passage is compared with templates of fitting
-size that share a word pair with it.
+their sizes are close and most of the template's pairs occur in the text, so
+passages are compared only with templates that pass both tests.
+
+Licences of one family differ in a few words, so each has its own templates: where
+passages overlap, the one with the most pairs that fit, less those that don't, counts.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +24,31 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"\w+")
 SENTENCE = re.compile(r"\S(?:[^\n.!?;]|[.!?;](?=\S))*[.!?;]?")
 
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: 1. Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution.")
+BSD_ENDORSEMENT = (
+    " 3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission.")
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+CREATIVE_COMMONS_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic",
+                             "2.0": "Generic"}
+
+
+def gnu_header(work: str, license_name: str, version: str) -> str:
+    return (f"This {work} is free software: you can redistribute it and/or modify it under the terms "
+            f"of the GNU {license_name} as published by the Free Software Foundation, either version "
+            f"{version} of the License, or (at your option) any later version.")
+
+
 #: Usual notices by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -30,24 +59,37 @@ NOTICES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files (the \"Software\"), to deal in the Software "
             "without restriction."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+            "software and associated documentation files (the \"Software\"), to deal in the Software "
+            "without restriction, including without limitation the rights to use, copy, modify, merge, "
+            "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
+            "to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", BSD_CONDITIONS),
+    ("BSD-3-Clause", BSD_CONDITIONS + BSD_ENDORSEMENT),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without "
                      "modification, are permitted provided that the following conditions are met:"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the "
-                "terms of the GNU General Public License as published by the Free Software Foundation, "
-                "either version 3 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the "
+                "terms of the GNU General Public License version 2 as published by the Free Software "
+                "Foundation."),
+    ("GPL-2.0", gnu_header("program", "General Public License", "2")),
+    ("GPL-3.0", gnu_header("program", "General Public License", "3")),
+    *((name, gnu_header(work, "Lesser General Public License", version))
+      for name, version in (("LGPL-2.1", "2.1"), ("LGPL-3.0", "3")) for work in ("library", "program")),
+    ("AGPL-3.0", gnu_header("program", "Affero General Public License", "3")),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
-    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    *((f"CC-{short}-{version}", notice)
+      for short, long in CREATIVE_COMMONS.items()
+      for version, ports in CREATIVE_COMMONS_VERSIONS.items()
+      for notice in (f"Licensed under CC {short} {version}.",
+                     f"This work is licensed under a Creative Commons {long} {version} {ports} License.")),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("Proprietary", "All rights reserved."),
 ]
@@ -65,34 +107,43 @@ class NoticeFinder:
         for number, (_, pairs) in enumerate(self.notices):
             for pair in pairs:
                 self.by_pair[pair].add(number)
-        self.first_words = {first for first, _ in self.by_pair}
-        self.most = max((len(p) for _, p in self.notices), default=0) * (2 - least) / least
+
+    def possible(self, text: str) -> list[int]:
+        """Templates of which the text holds enough word pairs, wherever they stand."""
+        held = Counter(number for pair in word_pairs(WORD.findall(text.lower())) & self.by_pair.keys()
+                       for number in self.by_pair[pair])
+        share = self.least / (2 - self.least)
+        return [n for n, count in held.items() if count >= share * len(self.notices[n][1]) - 1e-9]
 
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
-        """``(licence, likeness, start, end)`` of passages that don't overlap, the likest first."""
-        sentences = []
-        for match in SENTENCE.finditer(text):
-            words = WORD.findall(match.group().lower())
-            shares = not self.first_words.isdisjoint(words) and any(
-                p in self.by_pair for p in zip(words, words[1:]))
-            sentences.append((match.start(), match.end(), words, shares))
+        """``(licence, likeness, start, end)`` of passages that don't overlap, the best first."""
+        possible = [self.notices[n] for n in self.possible(text)]
+        if not possible:
+            return []
+        known = frozenset().union(*(pairs for _, pairs in possible))
+        most = max(len(pairs) for _, pairs in possible) * (2 - self.least) / self.least
+        sentences = [(m.start(), m.end(), WORD.findall(m.group().lower()))
+                     for m in SENTENCE.finditer(text)]
         found = []
-        for i, (start, _, _, shares) in enumerate(sentences):
-            words: list[str] = []
-            for _, end, more, continues in sentences[i:] if shares else []:
-                words = words + more
-                pairs = word_pairs(words)
-                if not continues or len(pairs) > self.most:
+        for i, (start, _, first) in enumerate(sentences):
+            if known.isdisjoint(zip(first, first[1:])):
+                continue
+            pairs: set[tuple[str, str]] = set()
+            last: list[str] = []
+            for _, end, more in islice(sentences, i, None):
+                words = last + more
+                pairs.update(zip(words, words[1:]))
+                last = words[-1:]
+                if len(pairs) > most:
                     break
-                for number in set().union(*(self.by_pair.get(p, ()) for p in pairs)):
-                    name, wanted = self.notices[number]
-                    if self.least / (2 - self.least) <= len(pairs) / len(wanted) \
-                            <= (2 - self.least) / self.least:
-                        likeness = 2 * len(pairs & wanted) / (len(pairs) + len(wanted))
-                        if likeness >= self.least:
-                            found.append((-likeness, start, end, name))
+                for name, wanted in possible:
+                    size = len(pairs) + len(wanted)
+                    if 2 * min(len(pairs), len(wanted)) >= self.least * size:
+                        common = len(pairs & wanted)
+                        if 2 * common >= self.least * size:
+                            found.append((size - 3 * common, -2 * common / size, start, end, name))
         kept: list[tuple[str, float, int, int]] = []
-        for likeness, start, end, name in sorted(found):
+        for _, likeness, start, end, name in sorted(found):
             if all(end <= s or e <= start for _, _, s, e in kept):
                 kept.append((name, -likeness, start, end))
         return kept
@@ -103,7 +154,7 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
     """``id``, ``license``, ``likeness`` and the span ``start``, ``end`` of every notice found.
 
     Null and empty texts hold none.  Repeated rows report their notices each time.
-    Equally alike templates give the earlier passage, then the first name.
+    Equally good passages give the earlier one, then the first name.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = NoticeFinder(notices, least)

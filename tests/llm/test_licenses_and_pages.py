@@ -28,6 +28,50 @@ def test_notices(spark):
     assert find_notices(docs.limit(0)).count() == 0
 
 
+GNU = ("This {} is free software; you can redistribute it and/or\n * modify it under the terms of the "
+       "GNU {} General Public\n * License as published by the Free Software Foundation; either\n * version "
+       "{} of the License, or (at your option) any later version.\n *\n * This {} is distributed in the "
+       "hope that it will be useful,\n * but WITHOUT ANY WARRANTY; without even the implied warranty of\n")
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+DISCLAIMER = "\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"\n"
+MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+       "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+       "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+       "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
+       "furnished to do so, subject to the following conditions:")
+
+
+@pytest.mark.parametrize("name, text", [
+    ("GPL-2.0", GNU.format("program", "", "2", "program")),
+    ("GPL-3.0", GNU.format("program", "", "3", "program")),
+    ("LGPL-2.1", GNU.format("library", "Lesser", "2.1", "library")),
+    ("LGPL-3.0", GNU.format("library", "Lesser", "3", "library")),
+    ("AGPL-3.0", GNU.format("program", "Affero", "3", "program")),
+    ("BSD-2-Clause", BSD + DISCLAIMER), ("BSD-3-Clause", BSD + ENDORSEMENT + DISCLAIMER), ("MIT", MIT),
+    *((f"CC-{short}-4.0", text) for short, long in [
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
+      for text in (f"Licensed under CC {short} 4.0.", "This work is licensed under a Creative Commons "
+                   f"{long} 4.0 International License.")),
+])
+def test_each_licence_gets_its_own_name(name, text):
+    found = NoticeFinder(NOTICES, 0.8).find(f"Copyright 2020 A. Author\n\n{text}\nint main() {{}}")
+    assert [hit[0] for hit in found] == [name]
+
+
 @pytest.mark.parametrize("html, text", [
     ("", ""),
     ("just words", "just words"),
