@@ -5,6 +5,10 @@ and the like, and blocks made mostly of links, are boilerplate; long blocks with
 the share of stop words that running text has are content.  The second pass gives
 each block left open, such as a heading or a one-word paragraph, the label of its
 nearest decided neighbour in the same section.
+
+Layout wrappers are often named after what else they hold, such as a sidebar, and some
+pages stand in one form.  An element around the article or the running text of the page
+is therefore no aside, whatever its name.
 """
 
 from __future__ import annotations
@@ -47,11 +51,20 @@ CONTENT, BOILERPLATE, OPEN = 1, 0, None
 class Block:
     text: str
     section: int
-    aside: bool
-    main: bool
+    #: Innermost elements around it that look like an aside, and like an article; 0 for none.
+    aside: int
+    main: int
     link_chars: int
 
 
+@dataclass
+class Element:
+    tag: str
+    #: Next elements around it that look like an aside, and like an article.
+    aside: int
+    main: int
+
+
 class BlockReader(HTMLParser):
     """Cuts a page into blocks of text between block-level tags."""
 
@@ -62,8 +75,10 @@ class BlockReader(HTMLParser):
         self.link_chars = 0
         self.links = 0
         self.sections = 0
-        #: Open tags: name, hidden, aside, inside an article, section number.
-        self.stack = [("", False, False, False, 0)]
+        self.asides = [Element("", 0, 0)]
+        self.mains = [Element("", 0, 0)]
+        #: Open tags: name, hidden, innermost aside and article, section number.
+        self.stack = [("", False, 0, 0, 0)]
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -75,14 +90,20 @@ class BlockReader(HTMLParser):
                  for n in NAME.findall(value.lower())}
         starts_aside = tag in ASIDE or (tag == "header" and not main) or (
             tag not in ("html", "body", *MAIN) and not names.isdisjoint(ASIDE_NAMES))
-        if (starts_aside and not aside) or (tag in MAIN and not main):
+        if starts_aside or (tag in MAIN and not main):
             self.sections += 1
             section = self.sections
+        around = Element(tag, aside, main)
+        if starts_aside:
+            self.asides.append(around)
+            aside = len(self.asides) - 1
+        if tag in MAIN:
+            self.mains.append(around)
+            main = len(self.mains) - 1
         if starts_aside and tag in INLINE:
             self.end_block()
         self.links += tag == "a"
-        self.stack.append((tag, hidden or tag in UNSEEN, aside or starts_aside,
-                           main or tag in MAIN, section))
+        self.stack.append((tag, hidden or tag in UNSEEN, aside, main, section))
 
     def handle_endtag(self, tag):
         opened = next((i for i in range(len(self.stack) - 1, 0, -1) if self.stack[i][0] == tag), 0)
@@ -116,12 +137,62 @@ def main_text(html: str, max_link_share: float = 0.5, min_chars: int = 70,
     reader.feed(CUT_TAG.sub("", html))
     reader.close()
     blocks = reader.blocks
-    labels = [first_label(b, max_link_share, min_chars, min_stop_share) for b in blocks]
+    plain = [first_label(b, max_link_share, min_chars, min_stop_share) for b in blocks]
+    aside = real_asides(reader, plain)
+    labels = [BOILERPLATE if aside[b.aside] else label for b, label in zip(blocks, plain)]
     return " ".join(b.text for b, label in zip(blocks, inherit(blocks, labels)) if label)
 
 
+def real_asides(reader: BlockReader, labels: list[int | None]) -> list[bool]:
+    """For each element that looks like an aside, whether its text is one.
+
+    It isn't if the element encloses the page's ``main`` or, where every article lies in
+    such elements, the longest article, if that has more text than lies outside of them.
+    Nor is it if the element holds most of the running text, more than all text outside of
+    such elements, and is a form or leaves neither an article nor running text outside.
+    """
+    asides, mains = reader.asides, reader.mains
+    if len(asides) == 1:
+        return [False]
+    fixed = [e.tag in ASIDE - {"form"} for e in asides]
+    for i, element in enumerate(asides):
+        fixed[i] = fixed[i] or fixed[element.aside]
+    running, article_chars, outside = [0] * len(asides), [0] * len(mains), 0
+    for block, label in zip(reader.blocks, labels):
+        chars = len(block.text) - block.link_chars
+        article_chars[block.main] += chars
+        outside += 0 if block.aside else chars
+        if label is CONTENT and not fixed[block.aside]:
+            running[block.aside] += len(block.text)
+    open_running = running[0]
+    for i in range(len(asides) - 1, 0, -1):
+        running[asides[i].aside] += running[i]
+    for i in range(len(mains) - 1, 0, -1):
+        article_chars[mains[i].main] += article_chars[i]
+
+    cores = [e.aside for e in mains if e.tag == "main"]
+    articles = [i for i, e in enumerate(mains) if e.tag == "article"]
+    if articles and all(mains[i].aside for i in articles):
+        longest = max(articles, key=lambda i: article_chars[i])
+        if article_chars[longest] > outside:
+            cores.append(mains[longest].aside)
+    lifted = {0}
+    for core in cores:
+        while core not in lifted:
+            lifted.add(core)
+            core = asides[core].aside
+    whole_page = not open_running and all(e.aside for e in mains[1:])
+    lifted.update(i for i, e in enumerate(asides) if not fixed[i] and 2 * running[i] > running[0]
+                  and running[i] > outside and (e.tag == "form" or whole_page))
+    real = [i not in lifted for i in range(len(asides))]
+    for i, element in enumerate(asides):
+        real[i] = real[i] or real[element.aside]
+    return real
+
+
 def first_label(block: Block, max_link_share: float, min_chars: int, min_stop_share: float):
-    if block.aside or (not block.main and block.link_chars > max_link_share * len(block.text)):
+    """The block's label by its own text, wherever it stands."""
+    if not block.main and block.link_chars > max_link_share * len(block.text):
         return BOILERPLATE
     words = WORD.findall(block.text.lower())
     stops = sum(w in STOP_WORDS for w in words)

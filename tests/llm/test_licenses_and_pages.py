@@ -86,6 +86,17 @@ def test_each_licence_gets_its_own_name(name, text):
      f"<p>{LONG}</p></main><!-- no -->", LONG),
     ("<p>broken <b>tags</i> & an <a href='x", "broken tags & an"),
     ("<ul><li><a href=a>one link</a></li><li><a href=b>and another</a></li></ul>", ""),
+    (f"<div class='content-sidebar-wrap'><main><h1>Title</h1><p>{LONG}</p></main>"
+     f"<div class='sidebar'><p>{LONG}</p></div></div>", f"Title {LONG}"),
+    (f"<div class='layout has-sidebar'><article><p>{LONG}</p><p>Yes.</p></article>"
+     f"<aside>{LONG}</aside></div>", f"{LONG} Yes."),
+    (f"<form id=aspnetForm><div class=menu><a href=x>Home</a></div><h1>Title</h1><p>{LONG}</p>"
+     f"<p>{LONG}</p><div class=footer>{LONG}</div></form>", f"Title {LONG} {LONG}"),
+    (f"<main><div class='row has-sidebar'><article><p>{LONG}</p></article></div></main>", LONG),
+    (f"<div class=post><p>{LONG}</p></div><div id=comments><article>{LONG}</article>"
+     f"<article>{LONG}</article></div>", LONG),
+    (f"<div class=ad>{LONG}</div><article><p>Short.</p></article>", "Short."),
+    (f"<article><p>{LONG}</p></article><div id=comments><article>{LONG} {LONG}</article></div>", LONG),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
