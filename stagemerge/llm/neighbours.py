@@ -209,7 +209,8 @@ def _deal(filed: DataFrame, posted: DataFrame, blocks: np.ndarray,
 def _best_in_block(k: int, id_type):
     """The ``k`` best candidates of a block for each of its queries.
 
-    Equal vectors are compared once and share the score, so ties are exact."""
+    Equal vectors are compared once and share the score, so ties are exact.  Different
+    vectors that tie at the cut all stay until ids decide."""
     def search(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if candidates.empty or queries.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []}).astype(
@@ -223,7 +224,8 @@ def _best_in_block(k: int, id_type):
         found = []
         for query, vector in zip(queries["id"], queries["vector"]):
             scores = (distinct * vector).sum(axis=1)
-            best = np.argsort(-scores, kind="stable")[:k + 1]
+            cut = max(0, len(scores) - k - 1)
+            best = np.flatnonzero(scores >= np.partition(scores, cut)[cut])
             named = np.concatenate([order[starts[b]:min(starts[b + 1], starts[b] + k + 1)]
                                     for b in best])
             named = named[ids[named] != query]

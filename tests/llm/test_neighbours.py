@@ -62,6 +62,16 @@ def test_no_task_gets_more_than_a_part_of_the_queries(spark, monkeypatch):
     assert got == brute_force(rows, range(600), 5)
 
 
+def test_ties_of_different_vectors_go_to_the_smaller_id(spark):
+    rng = np.random.default_rng(9)
+    rows = {i: np.where(rng.random(12) < 0.5, -1.0, 1.0) for i in range(400)}
+    vectors = spark.createDataFrame([(i, v.tolist(), 0) for i, v in rows.items()], SCHEMA)
+    got = {}
+    for row in nearest_vectors(vectors, vectors, k=5, ratio=100.0).orderBy("rank").collect():
+        got.setdefault(row["query_id"], []).append(row["id"])
+    assert got == brute_force(rows, range(400), 5)
+
+
 def test_odd_vectors(spark):
     rows = [(1, [1.0, 0.0], 0), (2, [0.5, 0.5], 0), (2, [0.5, 0.5], 0), (3, None, 0), (4, [], 0),
             (5, [0.0, 0.0], 0), (6, [1.0, None], 0), (7, [float("nan"), 1.0], 0),
