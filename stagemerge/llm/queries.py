@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagemerge.llm import (decontamination, licenses, lines, neighbours, packing, pages, passages,
-                            quality, simhash, toxicity)
+from stagemerge.llm import (collocations, decontamination, licenses, lines, neighbours, packing,
+                            pages, passages, quality, setsketch, simhash, toxicity)
 from stagemerge.llm.learning import held_out
 
 TOXIC_FROM = 0.7
@@ -100,3 +100,17 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     found = neighbours.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def collocations_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words of each language."""
+    return collocations.top_collocations(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def documents_with_like_ones(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates by shared word pairs; the first is kept."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = setsketch.near_duplicates(docs, shingle_words=2, min_percent=80)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles",
+                        F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))

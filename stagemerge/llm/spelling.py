@@ -15,7 +15,6 @@ more than ``block_rows`` words are dealt into blocks, and every two blocks meet
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -26,8 +25,10 @@ from pyspark.sql import functions as F
 
 from stagemerge.llm.storage import materialize
 
-_RUN = re.compile("[A-Za-zÀ-ÿ]+")
 _HELD_WORDS = 500_000
+_LETTERS = bytes([*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", *range(0xC0, 0x100)])
+#: Latin-1 letters with A-Z in lower case; all else becomes a space.
+_LOWERED = bytes(c + 32 * (65 <= c <= 90) if c in _LETTERS else 32 for c in range(256))
 
 
 def spelling_variants(docs: DataFrame, text_col: str = "text", min_letters: int = 5,
@@ -67,15 +68,14 @@ def vocabulary(docs: DataFrame, text_col: str) -> DataFrame:
         counts = Counter()
         for batch in batches:
             for text in batch.column(0):
-                low = (text.as_py() or "").encode("utf-8", "replace").lower().decode()
-                counts.update(_RUN.findall(low))
+                counts.update(letter_runs(text.as_py() or ""))
                 if len(counts) > _HELD_WORDS:
                     yield rows(counts)
                     counts.clear()
         yield rows(counts)
 
     def rows(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()),
+        return pa.RecordBatch.from_arrays([pa.array([w.decode("latin-1") for w in counts], pa.string()),
                                            pa.array(list(counts.values()), pa.int64())],
                                           ["word", "n"])
 
@@ -83,6 +83,11 @@ def vocabulary(docs: DataFrame, text_col: str) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def letter_runs(text: str) -> list[bytes]:
+    """Maximal runs of A-Z, a-z and U+00C0 to U+00FF in order, in Latin-1 and with A-Z lower-cased."""
+    return text.encode("latin-1", "replace").translate(_LOWERED).split()
+
+
 def near_words(words: DataFrame, block_rows: int = 4096) -> DataFrame:
     """``(word, near, near_n)`` for every two words of ``words(word, n)`` that are exactly one
     edit apart; words are distinct and have at least four letters."""
@@ -99,7 +104,7 @@ def near_words(words: DataFrame, block_rows: int = 4096) -> DataFrame:
     dealt = (ranges.join(large, "key").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     group = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
-    return (dealt.select(group.alias("group"), "spelled", "shared", "word", "n")
+    return (dealt.select(group.alias("group"), "spelled", "shared", "shorter", "word", "n")
             .repartition("group").sortWithinPartitions("group", "spelled")
             .mapInArrow(_search_ranges, "word string, near string, near_n long").distinct())
 
@@ -107,7 +112,8 @@ def near_words(words: DataFrame, block_rows: int = 4096) -> DataFrame:
 def _range_key(direction: str, shorter, shared, spelled):
     """The range for pairs whose shorter word has ``shorter`` letters."""
     return F.struct(F.xxhash64(F.lit(direction), shorter, F.substring(spelled, F.lit(1), shared))
-                    .alias("key"), spelled.alias("spelled"), shared.alias("shared"))
+                    .alias("key"), spelled.alias("spelled"), shared.alias("shared"),
+                    shorter.alias("shorter"))
 
 
 def _search_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,15 +134,16 @@ def _search_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _found(table: pa.Table) -> Iterator[pa.RecordBatch]:
     if table.num_rows > 1:
         searched, near = one_edit_apart(table.column(0).to_numpy(), table.column(1).to_pylist(),
-                                        table.column(2).to_numpy())
-        found = [table.column(3).take(pa.array(searched)), table.column(3).take(pa.array(near)),
-                 table.column(4).take(pa.array(near))]
+                                        table.column(2).to_numpy(), table.column(3).to_numpy())
+        found = [table.column(4).take(pa.array(searched)), table.column(4).take(pa.array(near)),
+                 table.column(5).take(pa.array(near))]
         yield from pa.table(found, ["word", "near", "near_n"]).to_batches()
 
 
-def one_edit_apart(group: np.ndarray, spelled: list[str],
-                   shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of all ordered pairs within a group that are exactly one edit apart.
+def one_edit_apart(group: np.ndarray, spelled: list[str], shared: np.ndarray,
+                   shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of all ordered pairs within a group that are exactly one edit apart and whose
+    shorter word has ``shorter`` letters.
 
     Rows are sorted by group and ``spelled``; all words of a group begin with the same
     ``shared`` letters, at least two."""
@@ -148,46 +155,74 @@ def one_edit_apart(group: np.ndarray, spelled: list[str],
     first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
     end = np.append(first[1:], len(group))
     members = end - first
+    start, end = np.repeat(first, members), np.repeat(end, members)
     # An entry is a searched word and a range of the list with a common beginning of `depth`
     # letters; cells hold the edits to the word's first depth - 1, depth and depth + 1 letters.
-    start = np.repeat(first, members)
-    waiting = {"word": np.arange(len(group)), "start": start, "end": np.repeat(end, members)}
     begins = shared[start].astype(np.int64)
-    depth, alive = int(begins.min()), np.arange(len(group))
-    last = int(begins.max())
+    depth, last, alive = int(begins.min()), int(begins.max()), np.arange(len(group))
     word = low = high = np.empty(0, np.int64)
     cells = np.empty((3, 0), np.int8)
     searched, near = [], []
     while len(word) or depth <= last:
-        entering = begins == depth
-        if entering.any():
-            new = waiting["word"][entering]
-            word = np.concatenate((word, new))
-            low = np.concatenate((low, waiting["start"][entering]))
-            high = np.concatenate((high, waiting["end"][entering]))
+        new = np.flatnonzero(begins == depth)
+        if len(new):
+            word, low, high = (np.concatenate(x) for x in ((word, new), (low, start[new]),
+                                                           (high, end[new])))
             fresh = np.array([[1], [0], [1]], np.int8).repeat(len(new), axis=1)
             cells = np.concatenate((cells, fresh), axis=1)
-        alive = alive[size[alive] > depth]
-        starts = alive[lcp[alive] <= depth]
-        left, right = np.searchsorted(starts, low), np.searchsorted(starts, high)
-        children = right - left
-        parent = np.repeat(np.arange(len(word)), children)
-        place = np.arange(len(parent)) - np.repeat(np.cumsum(children) - children, children) + left[parent]
-        word, high, low = word[parent], high[parent], starts[place]
-        high = np.minimum(np.append(starts, len(group))[place + 1], high)
-        cells = _next_row(cells[:, parent], letters, letters[offset[low] + depth], offset[word],
+        alive = alive[size[alive] >= depth]
+        ranges = alive[lcp[alive] < depth]
+        longer = alive[size[alive] > depth]
+        starts = longer[lcp[longer] <= depth]
+        entry, place = _next_ranges(cells, word, low, high, letters, offset, size, depth, starts,
+                                    ranges)
+        word, low = word[entry], starts[place]
+        high = np.minimum(np.append(starts, len(group))[place + 1], high[entry])
+        cells = _next_row(cells[:, entry], letters, letters[offset[low] + depth], offset[word],
                           size[word], depth)
         depth += 1
         ahead = size[word] - depth
         ends = np.flatnonzero((size[low] == depth) & (np.abs(ahead) <= 1))
         hit = ends[cells[ahead[ends] + 1, ends] == 1]
+        hit = hit[np.minimum(size[word[hit]], depth) == shorter[word[hit]]]
         searched.append(word[hit])
         near.append(low[hit])
-        good = cells.min(axis=0) <= 1
+        good = np.minimum(np.minimum(cells[0], cells[1]), cells[2]) <= 1
         word, low, high, cells = word[good], low[good], high[good], cells[:, good]
     return np.concatenate(searched), np.concatenate(near)
 
 
+def _next_ranges(cells, word, low, high, letters, offset, size, depth, starts, ranges):
+    """Entries with the longer ranges to try, as places in ``starts``.
+
+    Before its first edit a word tries every next letter; after it, only its own next letters."""
+    free = (cells[0] == 0) | (cells[1] == 0) | (cells[2] == 0)
+    entry = np.flatnonzero(free)
+    left, right = np.searchsorted(starts, low[entry]), np.searchsorted(starts, high[entry])
+    count = right - left
+    places = [np.arange(count.sum()) + np.repeat(left - np.cumsum(count) + count, count)]
+    entries = [np.repeat(entry, count)]
+    if len(starts):
+        bound = np.flatnonzero(~free)
+        inside = ranges[np.searchsorted(ranges, starts, "right") - 1]
+        known = (inside << 21) + letters[offset[starts] + depth]
+        tried = []
+        for k in range(3):
+            at = depth + k - 1
+            letter = letters[np.minimum(offset[word[bound]] + at, len(letters) - 1)].astype(np.int64)
+            letter[(cells[k, bound] != 1) | (at >= size[word[bound]])] = -1
+            new = letter >= 0
+            for before in tried:
+                new &= letter != before
+            tried.append(letter)
+            wanted = (low[bound[new]] << 21) + letter[new]
+            place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            there = known[place] == wanted
+            entries.append(bound[new][there])
+            places.append(place[there])
+    return np.concatenate(entries), np.concatenate(places)
+
+
 def _next_row(cells, letters, letter, offset, size, depth):
     """The edit matrix's next row, for one more letter of the list words; values stop at two."""
     row = np.full_like(cells, 2)
