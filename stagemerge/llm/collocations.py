@@ -28,10 +28,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagemerge.llm.storage import materialize
-from stagemerge.llm.words import WordCodes, joined_codes
+from stagemerge.llm.words import WordCodes, code_bitmap, in_bitmap, joined_codes
 
 HOT_SHARE, HOT_PARTS = 1000, 64
-FILTER_BITS = 26
 _END = b"\n"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r",
                          b"abcdefghijklmnopqrstuvwxyz " + _END * 9)
@@ -110,7 +109,7 @@ def _extensions(texts: DataFrame, length: int, frequent: DataFrame, corpus: int,
     hot = [row.code for row in frequent.where(F.col("n") * HOT_SHARE >= corpus)
            .select("code").collect()]
     hot = np.sort(np.array(hot, np.int64).view(np.uint64))
-    known = _bitmap(frequent)
+    known = code_bitmap(frequent, "code")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scopes, held, size = {}, [], 0
@@ -136,10 +135,10 @@ def _extensions(texts: DataFrame, length: int, frequent: DataFrame, corpus: int,
         phrase, following = words[:-1], words[1:]
         good = (phrase != 1) & (following != 1)
         if length == 1:
-            good &= marked(phrase) & marked(following)
+            good &= in_bitmap(phrase, known) & in_bitmap(following, known)
         else:
             pair = joined_codes(phrase, following)
-            good &= marked(pair)
+            good &= in_bitmap(pair, known)
             phrase, following = pair[:-1], words[2:]
             good = good[:-1] & good[1:]
         phrase, following = phrase[good], following[good]
@@ -157,10 +156,6 @@ def _extensions(texts: DataFrame, length: int, frequent: DataFrame, corpus: int,
              packed(following, offsets), packed(n.astype(np.int32), offsets)],
             ["phrase", "part", "following", "counts"])
 
-    def marked(codes: np.ndarray) -> np.ndarray:
-        bit = codes >> np.uint64(64 - FILTER_BITS)
-        return (known[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
-
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add up the stripes of each phrase; they arrive one after another."""
         rest = [np.empty(0, t) for t in (np.uint64, np.uint64, np.uint64, np.int64)]
@@ -208,18 +203,6 @@ def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
         pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _bitmap(frequent: DataFrame) -> np.ndarray:
-    """One bit for each value of a code's first ``FILTER_BITS`` bits; always 8 MB."""
-    bit = F.shiftrightunsigned("code", 64 - FILTER_BITS)
-    found = (frequent.groupBy(F.shiftright(bit, 6).cast("int").alias("place"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(code, "
-                                  f"{64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-             .toArrow())
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bitmap[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return bitmap
-
-
 def _ranked(words: DataFrame, pairs: DataFrame, triples: DataFrame, totals: DataFrame,
             redundant_percent: int, top: int) -> DataFrame:
     def word(name: str) -> DataFrame:

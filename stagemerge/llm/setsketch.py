@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from stagemerge.llm.components import connected_components
 from stagemerge.llm.storage import materialize
-from stagemerge.llm.words import WordCodes, joined_codes
+from stagemerge.llm.words import WordCodes, code_bitmap, in_bitmap, joined_codes
 
 BASE, RATE, SURE = 1.02, 20.0, 12.0
 _SLICE = 1024
@@ -165,7 +165,14 @@ def _verified_links(sets: DataFrame, classes: DataFrame, min_percent: int,
     one_each = sets.select("set_key", "n_shingles").distinct()
     sizes = (classes.join(one_each, classes.node == one_each.set_key)
              .groupBy("root").agg(F.sum("n_shingles").alias("size")))
-    rows = sets.select("set_key", "n_shingles", "shingles").join(
+    known = code_bitmap(classes, "node")
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_bitmap(batch.column(0).to_numpy().view(np.uint64), known)))
+
+    payload = sets.select("set_key", "n_shingles", "shingles")
+    rows = payload.mapInArrow(members, payload.schema).join(
         classes.join(sizes, "root").withColumnRenamed("node", "set_key"), "set_key")
     return (_dealt(rows, "root", F.ceil(F.col("size") / block_shingles))
             .select("group", "set_key", "n_shingles", "shingles")
