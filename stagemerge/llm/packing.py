@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
-CACHED_RUNS = 600_000
+CACHED_RUNS = 100_000
 POOL_ROWS = 2000
-POOL_BYTES = 16_000_000
+POOL_BYTES = 2_000_000
 
 
 @dataclass
@@ -73,9 +72,20 @@ def pack(examples: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_
     with open(tokenizer_path, encoding="utf-8") as file:
         vocabulary = file.read()
     limits = np.array([length, max_segments, max_loss_tokens or length])
+    chosen = examples.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                             (F.col(prompt_col) if prompt_col else F.lit("")).alias("prompt"))
+    id_arrow = to_arrow_type(chosen.schema["id"].dataType)
+    id_type = chosen.schema["id"].dataType.simpleString()
+    return chosen.mapInArrow(
+        packing_task(vocabulary, limits, end_id, id_arrow),
+        f"id {id_type}, start long, token_bytes binary, loss_tokens long, example_tokens long, "
+        "sequence_id long, offset long")
+
 
+def packing_task(vocabulary: str, limits: np.ndarray, end_id: int, id_arrow: pa.DataType):
+    """The work of one task.  It builds its own encoder, so nothing outlives the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(vocabulary)
+        encode = TextEncoder(Tokenizer.from_str(vocabulary))
         number = TaskContext.get().partitionId() << 36
         packer, end = Packer(limits), np.array([end_id], "<u4")
         for part in (p for batch in batches for p in pools(batch)):
@@ -89,13 +99,7 @@ def pack(examples: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_
             number += len(sequences)
         yield _rows(packer.finish(), number, id_arrow)
 
-    chosen = examples.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                             (F.col(prompt_col) if prompt_col else F.lit("")).alias("prompt"))
-    id_arrow = to_arrow_type(chosen.schema["id"].dataType)
-    id_type = chosen.schema["id"].dataType.simpleString()
-    return chosen.mapInArrow(
-        run, f"id {id_type}, start long, token_bytes binary, loss_tokens long, "
-             "example_tokens long, sequence_id long, offset long")
+    return run
 
 
 class TextEncoder:
@@ -146,12 +150,6 @@ class TextEncoder:
         return [ids[start:end] for start, end in zip([0, *ends], ends)]
 
 
-@lru_cache(maxsize=1)
-def text_encoder(vocabulary: str) -> TextEncoder:
-    """One encoder for all tasks that a Python process runs."""
-    return TextEncoder(Tokenizer.from_str(vocabulary))
-
-
 def pools(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of a bounded number of rows and, unless one row exceeds it, of bytes."""
     sizes = [sum(filter(None, s)) for s in zip(*(pc.binary_length(c).to_pylist()

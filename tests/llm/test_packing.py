@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
-from stagemerge.llm.packing import pack
+from stagemerge.llm.packing import pack, packing_task
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [None, "", "  ", "It's a   test, isn't it?", "Zwei\n\tWörter", "a b<|endoftext|>c d",
@@ -47,3 +51,24 @@ def test_little_padding_and_empty_table(spark):
         .groupBy("sequence_id").sum("n").toPandas()["sum(n)"].astype(int)
     assert all(n & (n - 1) == 0 for n in sizes)
     assert pack(docs.limit(0), PATH).count() == 0
+
+
+def test_tasks_need_no_copy_of_the_package(tmp_path):
+    """A task's function, sent to a Python process that can't import this package, packs there."""
+    with open(PATH, encoding="utf-8") as file:
+        task = packing_task(file.read(), np.array([64, 8, 64]), 1, pa.int64())
+    (tmp_path / "task").write_bytes(cloudpickle.dumps(task))
+    program = """
+import importlib.util, pickle, sys
+import pyarrow as pa
+from pyspark import TaskContext
+assert importlib.util.find_spec("stagemerge") is None
+TaskContext._getOrCreate()._partitionId = 0
+batch = pa.RecordBatch.from_pydict({"id": [1, 2], "text": ["some words", None], "prompt": ["", ""]})
+print(sum(b.num_rows for b in pickle.load(open("task", "rb"))([batch])))
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    made = subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=env, text=True,
+                          capture_output=True)
+    assert made.returncode == 0, made.stderr
+    assert int(made.stdout) >= 2
