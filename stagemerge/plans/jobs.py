@@ -68,7 +68,8 @@ class TableFamily:
 
     ``report``, when set, names a table partitioned by batch that receives
     each run's action counts, written before the snapshot is published so
-    that a rerun never loses or repeats a report."""
+    that a rerun never loses or repeats a report.  A run over several batches
+    reports under its last one and zeros under the others."""
     staging: str
     destination: str
     archive: str
@@ -138,6 +139,9 @@ def apply_to_store(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
     work = hashlib.sha256(json.dumps([base, spec.name, source, run, report.batches]).encode()).hexdigest()
     notes = f"{store.folder(tables.destination)}/work/{work}"
     finished = store.read_note(f"{notes}/snapshot")
+    # Archive and report parts are named after what they hold, so a rerun overwrites them
+    # however it groups the batches.
+    part = f"{source}-{run}" if run else source
 
     if finished is None:
         latest_path = store.new_path(tables.destination, f"work/{work}/latest")
@@ -151,7 +155,7 @@ def apply_to_store(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
 
     if store.read_note(f"{notes}/archive") is None:
         store.overwrite_batches(tables.archive, archive_rows(changes, spec), spec.batch_column,
-                                batches, base)
+                                batches, part)
         store.write_note(f"{notes}/archive", True)
     _step(on_step, "archive")
 
@@ -170,8 +174,9 @@ def apply_to_store(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
 
     if tables.report is not None:
         counts = store.spark.createDataFrame(
-            [(max(batches), a, report.actions.get(a, 0)) for a in ACTIONS], REPORT_SCHEMA)
-        store.overwrite_batches(tables.report, counts, "batch_no", [max(batches)], base)
+            [(b, a, report.actions.get(a, 0) if b == max(batches) else 0)
+             for b in report.batches for a in ACTIONS], REPORT_SCHEMA)
+        store.overwrite_batches(tables.report, counts, "batch_no", batches, part)
         _step(on_step, "report")
 
     store.publish_snapshot(tables.destination, finished["path"])

@@ -12,9 +12,9 @@ One catalog database holds, per base table ``t``:
   source last had applied, and then points the table at it (``ALTER TABLE ...
   SET LOCATION``).  That single catalog update publishes rows and note together,
   which is what makes reruns safe.
-* ``archived_t`` - append-only history partitioned by batch number and by the run
-  that wrote it: a rerun overwrites what the same run wrote before, and a later
-  part of a batch is added.
+* ``archived_t`` - append-only history partitioned by batch number and by where the
+  rows came from (a staging table, or a micro-batch of a stream): a rerun overwrites
+  what an earlier attempt wrote of a batch, whatever other batches it took along.
 
 A batch number in staging names one load; rows that arrive after it was drained
 come under a new number.
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from stagemerge.functions.names import quote
 
-#: Partition column of archives and reports that names the run; readers don't see it.
+#: Partition column of archives and reports that names the rows' source; readers don't see it.
 RUN_COLUMN = "written_by_run"
 
 
@@ -152,8 +152,8 @@ class ChangeStore:
                           batches: Sequence[int], run: str) -> None:
         """Write ``rows`` as what ``run`` adds to the partitions of ``batches``.
 
-        Dynamic partition overwrite replaces only what the same run wrote there
-        before, so a rerun repeats nothing and other runs' rows stay.  Table
+        Dynamic partition overwrite replaces only what was written there under the
+        same name before, so a rerun repeats nothing and other sources' rows stay.  Table
         columns the rows lack are written as NULL, like an insert that names only
         some columns."""
         present = {c.lower() for c in rows.columns}

@@ -69,6 +69,30 @@ def test_rerun_after_failure_matches_clean_run(spark, clean, failing_step):
     _same(_state(store, tables), clean)
 
 
+@pytest.mark.parametrize("failing_step", ["archive", "snapshot", "report", "publish", "drain"])
+def test_failed_run_then_single_batches_archive_each_row_once(spark, failing_step):
+    store, tables = outreach.open_store(spark, data_dir("sf0.001"), f"regroup_{failing_step}",
+                                        with_report=True)
+    earlier = store.read(tables.archive).count()
+    staged = store.read(tables.staging).where("batch_no IN (21, 22)").groupBy("batch_no").count()
+    staged = {r.batch_no: r["count"] for r in staged.collect()}
+
+    def fail(step):
+        if step == failing_step:
+            raise RuntimeError(f"lost executor after {step}")
+
+    with pytest.raises(ApplyError):
+        apply_pending(store, outreach.SPEC, tables, batches=[21, 22], now=outreach.RUN_CLOCK,
+                      on_step=fail)
+    apply_pending(store, outreach.SPEC, tables, batches=[21], now=outreach.RUN_CLOCK)
+    apply_pending(store, outreach.SPEC, tables, batches=[22], now=outreach.RUN_CLOCK)
+    archived = store.read(tables.archive)
+    found = archived.where("batch_no IN (21, 22)").groupBy("batch_no").count().collect()
+    assert {r.batch_no: r["count"] for r in found} == staged
+    assert archived.count() == earlier + sum(staged.values())
+    assert not {21, 22} & set(store.pending_batches(tables.staging))
+
+
 def test_batches_arriving_during_a_run_stay_staged(spark):
     store, tables = outreach.open_store(spark, data_dir("sf0.001"), "late_arrival")
     late = outreach.staging_scan(spark, data_dir("sf0.001")).where("batch_no = 28") \
