@@ -15,6 +15,7 @@ lazy DataFrames over the same inputs, one per step of the run.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from stagemerge.operators import changes as ch
 from stagemerge.operators import merge as mg
 from stagemerge.plans.apply import apply_changes, archive_rows
 from stagemerge.plans.jobs import REPORT_SCHEMA, TableFamily, apply_in_order, apply_pending
+from stagemerge.plans.months import apply_to_months, load_by_month, read_by_month
+from stagemerge.plans.totals import apply_with_totals
 from stagemerge.session import new_database_name, new_run_folder
 from stagemerge.sources.schemas import OUTREACH_ARCHIVE, OUTREACH_STAGING
 from stagemerge.sources.store import ChangeStore
@@ -232,21 +235,25 @@ def merge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 # -- table jobs --------------------------------------------------------
 def open_store(spark: SparkSession, folder: str, label: str, *, incremental: bool = False,
                with_archive: bool = False, with_staging: bool = True,
-               with_report: bool = False, buckets: int = 0) -> tuple[ChangeStore, TableFamily]:
+               with_report: bool = False, buckets: int = 0,
+               by_month: bool = False) -> tuple[ChangeStore, TableFamily]:
     """A fresh store holding the folder's outreach tables.
 
     Without staging the store is ready for a change stream; with a report
     table it also records each run's action counts; with ``buckets`` the
-    destination is bucketed on the match keys."""
+    destination is bucketed on the match keys, and with ``by_month`` it has a
+    partition per month of the source time."""
     store = ChangeStore.create(spark, new_database_name(), new_run_folder(spark, label))
     tables = TableFamily.of(TABLE, incremental, report=with_report)
     if with_staging:
         store.load_staging(tables.staging, _staging(spark, folder))
     if with_report:
         store.create_partitioned(tables.report, spark.createDataFrame([], REPORT_SCHEMA))
-    store.load_destination(tables.destination,
-                           read_table(spark, folder, INCREMENTAL if incremental else TABLE),
-                           bucket_keys=SPEC.keys, buckets=buckets)
+    rows = read_table(spark, folder, INCREMENTAL if incremental else TABLE)
+    if by_month:
+        load_by_month(store, tables.destination, rows, SPEC.source_ts)
+    else:
+        store.load_destination(tables.destination, rows, bucket_keys=SPEC.keys, buckets=buckets)
     archive = (read_table(spark, folder, ARCHIVE) if with_archive
                else spark.createDataFrame([], OUTREACH_ARCHIVE))
     store.create_partitioned(tables.archive, archive)
@@ -260,6 +267,24 @@ def apply_to_target(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(tables.destination)
 
 
+def merge_touched_months(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`apply_to_target`, on a target stored by month of which only the months with a
+    changed row are rewritten; the new target with each row's month."""
+    store, tables = open_store(spark, folder, "merge_touched_months", by_month=True)
+    apply_to_months(store, SPEC, tables, now=RUN_CLOCK)
+    return read_by_month(store, tables.destination)
+
+
+def client_totals_kept_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The target's rows per client and result after every applied batch."""
+    store, tables = open_store(spark, folder, "client_totals")
+    path = new_run_folder(spark, "client-totals")
+    batches = apply_with_totals(store, SPEC, tables, ["client_id", "result"], path, now=RUN_CLOCK)
+    totals = [spark.read.parquet(f"{path}/batch={b}").select(
+        F.lit(b).alias("batch_no"), "client_id", "result", "rows") for b in batches]
+    return reduce(DataFrame.unionByName, totals)
+
+
 def apply_to_target_composite_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """As :func:`apply_to_target`, compacting per (id, client_id)."""
     store, tables = open_store(spark, folder, "apply_per_key")

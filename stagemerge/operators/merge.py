@@ -195,58 +195,61 @@ def merge_changes(base: DataFrame, latest: DataFrame, spec: MergeSpec,
     return merged_rows(classified, base.columns, _types(base), spec, now)
 
 
-def base_rows(classified: DataFrame, base: DataFrame, actions: Sequence[str]) -> DataFrame:
-    """Base rows, unchanged, whose action is one of ``actions``."""
-    return classified.where(F.col(ACTION).isin(*actions)).select(*[col(c) for c in base.columns])
+# -- single branches -----------------------------------------------------
+def _on_keys(base: DataFrame, spec: MergeSpec) -> Column:
+    return _all([col(b) == col(c) for b, c in _key_pairs(base, spec)])
 
 
-def change_rows(classified: DataFrame, latest: DataFrame, actions: Sequence[str]) -> DataFrame:
-    """Latest changes, unchanged, whose action is one of ``actions``."""
-    return (classified.where(F.col(ACTION).isin(*actions))
-            .select(*[col(change_column(c)).alias(c) for c in latest.columns]))
+def _upserts(latest: DataFrame, spec: MergeSpec, wanted: bool = True) -> DataFrame:
+    upsert = is_upsert_op(col(spec.op_column))
+    return latest.where(upsert if wanted else ~upsert)
+
+
+def _without_base_row(latest: DataFrame, base: DataFrame, spec: MergeSpec) -> DataFrame:
+    """Latest changes whose keys no base row has; a NULL key has none."""
+    pairs = [(b, c.removeprefix(CHANGE_PREFIX)) for b, c in _key_pairs(base, spec)]
+    keys = base.select(*[col(b).alias(MATCHED_PREFIX + k) for b, k in pairs])
+    return latest.join(keys, _all([col(k) == col(MATCHED_PREFIX + k) for _, k in pairs]), "left_anti")
 
 
 def merge_update(base: DataFrame, latest: DataFrame, spec: MergeSpec,
                  now: datetime | None = None) -> DataFrame:
     """Updated rows only: base rows matched by an upsert, new values, fresh stamp."""
-    classified = classify_changes(base, latest, spec).where(F.col(ACTION) == "update")
-    return merged_rows(classified, base.columns, _types(base), spec, now)
+    updated = matched_pairs(base, _upserts(latest, spec), spec)
+    return merged_rows(updated, base.columns, _types(base), spec, now)
 
 
 def merge_insert(base: DataFrame, latest: DataFrame, spec: MergeSpec) -> DataFrame:
     """Inserted rows only: upserts matching no base row, stamp NULL."""
-    classified = classify_changes(base, latest, spec).where(F.col(ACTION) == "insert")
-    return merged_rows(classified, base.columns, _types(base), spec, None)
+    return listed_as_destination(base, _without_base_row(_upserts(latest, spec), base, spec), spec)
 
 
 def merge_delete(base: DataFrame, latest: DataFrame, spec: MergeSpec) -> DataFrame:
     """The delete branch alone: base rows not removed by a '-D', unchanged."""
-    return base_rows(classify_changes(base, latest, spec), base, ("keep", "update"))
+    return merge_keep_untouched(base, _upserts(latest, spec, False), spec)
 
 
 def merge_keep_untouched(base: DataFrame, latest: DataFrame, spec: MergeSpec) -> DataFrame:
     """Base rows no latest change touches."""
-    return base_rows(classify_changes(base, latest, spec), base, ("keep",))
+    return base.join(_prefixed_changes(latest), _on_keys(base, spec), "left_anti")
 
 
 def merge_skip_orphan_deletes(base: DataFrame, latest: DataFrame, spec: MergeSpec) -> DataFrame:
     """Latest '-D' changes that match nothing and so do nothing."""
-    return change_rows(classify_changes(base, latest, spec), latest, ("noop",))
+    return _without_base_row(_upserts(latest, spec, False), base, spec)
 
 
 def unmatched_changes(base: DataFrame, latest: DataFrame, spec: MergeSpec,
                       ops: Sequence[str]) -> DataFrame:
     """Latest changes with one of ``ops`` that match no base row."""
-    classified = classify_changes(base, latest, spec)
-    lone = classified.where(F.col(IN_BASE).isNull())
-    return change_rows(lone.where(F.col(change_column(spec.op_column)).isin(*ops)),
-                       latest, ACTIONS)
+    return _without_base_row(latest.where(col(spec.op_column).isin(*ops)), base, spec)
 
 
 def matched_pairs(base: DataFrame, latest: DataFrame, spec: MergeSpec) -> DataFrame:
-    """Pairs of a base row and the latest change with equal, non-NULL keys."""
-    classified = classify_changes(base, latest, spec)
-    return classified.where(F.col(IN_BASE).isNotNull() & F.col(IN_CHANGE).isNotNull())
+    """Pairs of a base row and the latest change with equal, non-NULL keys, and their action."""
+    paired = (base.withColumn(IN_BASE, F.lit(True))
+              .join(_prefixed_changes(latest), _on_keys(base, spec), "inner"))
+    return paired.withColumn(ACTION, _action(is_upsert_op(F.col(change_column(spec.op_column)))))
 
 
 def action_counts(classified: DataFrame) -> DataFrame:

@@ -147,6 +147,22 @@ class ChangeStore:
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS "
                            f"PARTITION ({partition}) LOCATION {_sql_text(location)}")
 
+    def point_partition(self, table: str, column: str, value: str, location: str) -> None:
+        """Let the partition ``column = value`` hold the files at ``location``."""
+        partition = f"PARTITION ({quote(column)} = {_sql_text(value)})"
+        self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {partition} "
+                       f"LOCATION {_sql_text(location)}")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} {partition} SET LOCATION {_sql_text(location)}")
+
+    # -- table properties --------------------------------------------------
+    def property(self, table: str, key: str) -> str | None:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").where(F.col("key") == key)
+        return next((row["value"] for row in rows.collect()), None)
+
+    def set_property(self, table: str, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES "
+                       f"({_sql_text(key)} = {_sql_text(value)})")
+
     # -- archive and run reports -----------------------------------------
     def overwrite_batches(self, table: str, rows: DataFrame, batch_column: str,
                           batches: Sequence[int], run: str) -> None:
