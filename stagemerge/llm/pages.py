@@ -22,19 +22,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s "
-             "samp small span strike strong sub sup time tt u var wbr".split())
+#: Tags that start and end a block; all others, known or not, stand within a line.
+BLOCKS = set("address article aside blockquote body br button caption center dd details dialog dir div dl "
+             "dt fieldset figcaption figure footer form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr "
+             "html iframe legend li main menu nav noscript ol optgroup option p pre search section select "
+             "summary table tbody td textarea tfoot th thead title tr ul video".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Tags that can stand in a page's head; any other one ends it.
+HEAD_TAGS = set("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head script style noscript template svg math iframe object select textarea "
+UNSEEN = set("head script style noscript template svg annotation iframe object select textarea "
              "title canvas".split())
 ASIDE = set("nav footer aside form button dialog menu".split())
 MAIN = {"article", "main"}
-#: Words in class names and ids of blocks that are not part of an article.
-ASIDE_NAMES = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
-                  "consent cookie cookies disqus footer gdpr menu modal nav navbar navigation "
+#: Words that class names, ids and roles of blocks outside an article are made of.
+ASIDE_NAMES = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment commentform "
+                  "commentlist comments consent cookie cookies disqus footer gdpr menu modal nav navbar navigation "
                   "newsletter notice notices overlay pager pagination popup promo promotion related "
                   "replies reply respond share sharing sidebar signup social sponsor sponsored "
                   "subscribe toolbar widget".split())
+#: Words that may stand beside those in one name, as in ``site-footer`` or ``comment-list``.
+NAME_FILLERS = set("area articles bar block bottom box buttons container content inner item items left links "
+                   "list main page posts primary right secondary section site slot top unit wrap wrapper "
+                   "thread".split())
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = set("the of and to in a is that it was for on are as with at be this from have by not or "
                  "der die und den von zu das mit sich des auf für ist im dem nicht ein eine als auch "
@@ -81,15 +91,15 @@ class BlockReader(HTMLParser):
         self.stack = [("", False, 0, 0, 0)]
 
     def handle_starttag(self, tag, attrs):
-        if tag not in INLINE:
+        if self.stack[-1][0] == "head" and tag not in HEAD_TAGS:
+            self.handle_endtag("head")
+        if tag in BLOCKS:
             self.end_block()
         if tag in VOID:
             return
         _, hidden, aside, main, section = self.stack[-1]
-        names = {n for key, value in attrs if key in ("class", "id", "role") and value
-                 for n in NAME.findall(value.lower())}
         starts_aside = tag in ASIDE or (tag == "header" and not main) or (
-            tag not in ("html", "body", *MAIN) and not names.isdisjoint(ASIDE_NAMES))
+            tag not in ("html", "body", *MAIN, *HEADINGS) and named_aside(attrs))
         if starts_aside or (tag in MAIN and not main):
             self.sections += 1
             section = self.sections
@@ -100,20 +110,22 @@ class BlockReader(HTMLParser):
         if tag in MAIN:
             self.mains.append(around)
             main = len(self.mains) - 1
-        if starts_aside and tag in INLINE:
+        if starts_aside and tag not in BLOCKS:
             self.end_block()
         self.links += tag == "a"
         self.stack.append((tag, hidden or tag in UNSEEN, aside, main, section))
 
     def handle_endtag(self, tag):
         opened = next((i for i in range(len(self.stack) - 1, 0, -1) if self.stack[i][0] == tag), 0)
-        if tag not in INLINE or (opened and self.stack[opened][2] != self.stack[opened - 1][2]):
+        if tag in BLOCKS or (opened and self.stack[opened][2] != self.stack[opened - 1][2]):
             self.end_block()
         if opened:
             self.links -= sum(s[0] == "a" for s in self.stack[opened:])
             del self.stack[opened:]
 
     def handle_data(self, data):
+        if self.stack[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if not self.stack[-1][1]:
             self.parts.append(data)
             self.link_chars += len(data.strip()) if self.links else 0
@@ -130,6 +142,17 @@ class BlockReader(HTMLParser):
         self.end_block()
 
 
+def named_aside(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether some whole class name, id or role says that the element is no part of an article."""
+    for key, value in attrs:
+        if key in ("class", "id", "role") and value:
+            for name in value.lower().split():
+                words = set(NAME.findall(name))
+                if words & ASIDE_NAMES and words <= ASIDE_NAMES | NAME_FILLERS:
+                    return True
+    return False
+
+
 def main_text(html: str, max_link_share: float = 0.5, min_chars: int = 70,
               min_stop_share: float = 0.2) -> str:
     """The page's content blocks in order, joined by single spaces."""

@@ -108,3 +108,22 @@ def test_odd_pages(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
     assert sorted(r["text"] for r in extract_text(pages).collect()) == ["", "deep", "deep", "hi"]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+PROSE = "This is the text of the article, and it is long enough to be read as one by the rules. "
+
+
+@pytest.mark.parametrize("html, want", [
+    (f"<head><title>T</title><body><article><p>{PROSE}</p></article>", PROSE),
+    (f"<head><title>T</title><p>{PROSE}</p>", PROSE),
+    (f"<head><meta charset=utf-8>{PROSE}", PROSE),
+    (f"<article><div class='elementor-widget'><p>{PROSE}</p></div></article>", PROSE),
+    (f"<article><h2 id='related-work'>Related work</h2><p>{PROSE}</p></article>", "Related work " + PROSE),
+    (f"<article><p>{PROSE}</p><section id='social-history'><p>{PROSE}</p></section></article>", PROSE * 2),
+    (f"<p>{PROSE}</p><p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math>.</p>", PROSE + "So a=2."),
+    (f"<div><p>{PROSE}</p></div><ol class='commentlist'><li>{PROSE}</li></ol>", PROSE),
+    (f"<p>{PROSE} some<custom-x>thing</custom-x></p>", PROSE + "something"),
+    (f"<div class='site-footer'>{PROSE}</div><p>{PROSE}</p><div class='cookie-banner'>{PROSE}</div>", PROSE),
+])
+def test_page_layouts(html, want):
+    assert main_text(html) == " ".join(want.split())
