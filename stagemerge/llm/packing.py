@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
-CACHED_RUNS = 100_000
+CACHED_RUNS = 400_000
 POOL_ROWS = 2000
-POOL_BYTES = 2_000_000
+POOL_BYTES = 8_000_000
 
 
 @dataclass
