@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -181,6 +181,27 @@ class ChangeStore:
          .parquet(self.folder(table)))
         self.register_partitions(table, batch_column, batches, run)
 
+    def rewrite_partitions(self, table: str, change: Callable[[DataFrame], DataFrame],
+                           batch_column: str = "batch_no") -> None:
+        """Put ``change`` of the rows of a table partitioned by batch and run in their place.
+
+        The new rows are complete before the first partition is pointed at them, and
+        readers see each partition either old or new.  Old files stay for their owner to clear."""
+        before = self.spark.table(self.name(table))
+        path = self.new_path(table, "rewritten")
+        change(before).write.partitionBy(batch_column, RUN_COLUMN).parquet(path)
+        left = {(r[0], r[1]) for r in self.spark.read.schema(before.schema).parquet(path)
+                .select(batch_column, RUN_COLUMN).distinct().collect()}
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect():
+            batch, run = (piece.partition("=")[2] for piece in row[0].split("/"))
+            partition = f"PARTITION ({quote(batch_column)} = {int(batch)}, {RUN_COLUMN} = {_sql_text(run)})"
+            if (int(batch), run) in left:
+                place = f"{path}/{batch_column}={batch}/{RUN_COLUMN}={run}"
+                self.spark.sql(f"ALTER TABLE {self.name(table)} {partition} SET LOCATION {_sql_text(place)}")
+            else:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} DROP {partition}")
+        self.spark.catalog.refreshTable(self.name(table))
+
     # -- destination snapshots -----------------------------------------
     def location(self, table: str) -> str:
         rows = (self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
