@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 from stagemerge.llm.lines import drop_boilerplate_lines
 
 
@@ -67,6 +69,29 @@ def test_menus_go_from_pages_that_are_mostly_menu(spark):
     assert [r["text"] for r in got] == own
 
 
+@pytest.mark.parametrize("menu_words,own_words", [(120, 3), (240, 8)])
+def test_short_pages_with_a_long_menu_are_not_copies(spark, menu_words, own_words):
+    rng = random.Random(8)
+    menu = "\n".join(" ".join(f"m{i + j}" for j in range(6)) for i in range(0, menu_words, 6))
+    own = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(own_words)) for _ in range(400)]
+    frame = spark.createDataFrame([(i, "site", f"{menu}\n{text}") for i, text in enumerate(own)],
+                                  "doc_id long, source string, text string")
+    got = drop_boilerplate_lines(frame).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == own
+
+
+def test_copies_that_differ_in_a_counter_keep_their_text(spark):
+    rng = random.Random(9)
+    article = "\n".join(" ".join(f"w{rng.randrange(10**4)}" for _ in range(30)) for _ in range(6))
+    texts = [f"{article}\nthis page was read {i} times since it was written" for i in range(80)]
+    texts += [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(200)]
+    texts.append("very long " * 200_000)
+    frame = spark.createDataFrame([(i, "site", text) for i, text in enumerate(texts)],
+                                  "doc_id long, source string, text string")
+    got = drop_boilerplate_lines(frame).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == texts
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, source string, text string")
     assert drop_boilerplate_lines(frame).count() == 0
