@@ -22,6 +22,7 @@ from stagemerge.llm.storage import materialize, unused_name
 EDITED = 0.3
 #: The rows of a site are dealt into so many parts wherever they meet the site's lines.
 PARTS = 64
+SPACE = " \t\n\x0b\f\r"
 
 
 def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col: str = "text",
@@ -103,7 +104,8 @@ def _with_site_lines(rows: DataFrame, lists: DataFrame, dealt_by: str,
 def _pages_of_their_own(texts: DataFrame, copies: DataFrame, possible: DataFrame,
                         min_pages: int) -> DataFrame:
     """``(page)`` of those among the ``copies`` that only share frequent lines with the others."""
-    alike = texts.join(copies, F.col("page") == F.col("node")).select("site", "page", "root", "text")
+    alike = (texts.join(copies, F.col("page") == F.col("node")).select("site", "page", "root", "text")
+             .dropDuplicates(["page"]))
     lines = (_with_site_lines(alike, possible, "page").where("lines IS NOT NULL")
              .select("root", "page", "lines", F.explode(F.array_distinct(_lines(F.col("text")))).alias("line"))
              .select("root", "page", _word_pairs(F.col("line")).alias("pairs"), _line_key(F.col("line")).alias("key"),
@@ -124,7 +126,7 @@ def _pages_of_their_own(texts: DataFrame, copies: DataFrame, possible: DataFrame
 
 def _word_pairs(line):
     """Hashes of each word with the next one; the last word stands alone."""
-    words = F.split(F.regexp_replace(F.lower(line), r"^\s+|\s+$", ""), r"\s+")
+    words = F.split(F.btrim(F.lower(line), F.lit(SPACE)), r"\s+")
     return F.array_distinct(F.transform(F.arrays_zip(words.alias("a"), F.slice(words, 2, F.size(words)).alias("b")),
                                         lambda pair: F.xxhash64(pair)))
 
@@ -135,5 +137,5 @@ def _lines(text):
 
 def _line_key(line):
     """Hash of the trimmed line; null for a blank one."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
+    bare = F.btrim(line, F.lit(SPACE))
     return F.when(bare != "", F.xxhash64(bare))
