@@ -49,13 +49,26 @@ def gnu_header(work: str, license_name: str, version: str) -> str:
             f"{version} of the License, or (at your option) any later version.")
 
 
+#: Names of licences in notices, by SPDX identifier.
+NAMES = [
+    ("MIT", "MIT License"), ("ISC", "ISC License"), ("Apache-2.0", "Apache License 2.0"),
+    ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSL-1.0", "Boost Software License 1.0"), ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"), ("Zlib", "zlib License"), ("Unlicense", "Unlicense"),
+    *((f"{short}-{version}.0", f"GNU {name} {form}")
+      for short, name in (("GPL", "General Public License"), ("AGPL", "Affero General Public License"))
+      for version in "23" if (short, version) != ("AGPL", "2")
+      for form in (f"v{version}.0", f"v{version}", f"version {version}")),
+    *((f"LGPL-{version}", f"GNU Lesser General Public License v{version}") for version in ("2.1", "3.0")),
+]
+WORDINGS = ["Licensed under the {}.", "Released under the {}.", "Distributed under the {}.",
+            "This software is released under the {}.", "This project is licensed under the {}."]
+
 #: Usual notices by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use "
                    "this file except in compliance with the License."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files (the \"Software\"), to deal in the Software "
             "without restriction."),
@@ -64,10 +77,8 @@ NOTICES = [
             "without restriction, including without limitation the rights to use, copy, modify, merge, "
             "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
             "to whom the Software is furnished to do so, subject to the following conditions:"),
-    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("BSD-2-Clause", BSD_CONDITIONS),
     ("BSD-3-Clause", BSD_CONDITIONS + BSD_ENDORSEMENT),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without "
                      "modification, are permitted provided that the following conditions are met:"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
@@ -92,6 +103,15 @@ NOTICES = [
                      f"This work is licensed under a Creative Commons {long} {version} {ports} License.")),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("Proprietary", "All rights reserved."),
+    *((license_id, wording.format(name)) for license_id, name in NAMES for wording in WORDINGS),
+    *((license_id, name) for license_id, name in NAMES if name.startswith("GNU")),
+    *((license_id, f"SPDX-License-Identifier: {license_id}")
+      for license_id in dict.fromkeys(license_id for license_id, _ in NAMES)),
+    *((f"CC-{short}-4.0", f"SPDX-License-Identifier: CC-{short}-4.0") for short in CREATIVE_COMMONS),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+            "without fee is hereby granted, provided that the above copyright notice and this "
+            "permission notice appear in all copies."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
 ]
 
 
