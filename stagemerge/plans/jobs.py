@@ -69,10 +69,11 @@ class TableFamily:
     ``report``, when set, names a table partitioned by batch that receives
     each run's action counts, written before the snapshot is published so
     that a rerun never loses or repeats a report.  A run over several batches
-    reports under its last one and zeros under the others."""
+    reports under its last one and zeros under the others.  Without an ``archive``
+    the caller archives the rows."""
     staging: str
     destination: str
-    archive: str
+    archive: str | None
     report: str | None = None
 
     @classmethod
@@ -153,7 +154,7 @@ def apply_to_store(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
                             f"changes are compacted on {', '.join(spec.dedupe_keys)} but "
                             f"matched on {', '.join(spec.keys)}")
 
-    if store.read_note(f"{notes}/archive") is None:
+    if tables.archive is not None and store.read_note(f"{notes}/archive") is None:
         store.overwrite_batches(tables.archive, archive_rows(changes, spec), spec.batch_column,
                                 batches, part)
         store.write_note(f"{notes}/archive", True)

@@ -18,16 +18,18 @@ Why this is exactly-once:
 A load batch may come in any number of files and at any time, also after later
 batches: each micro-batch archives its own part and merges it.
 
-There is deliberately no watermark and no state store: late changes are
-applied like any other (the destination *is* the state), and a micro-batch
-holding several load batches applies them one by one in batch order, so the
+There is deliberately no watermark: late changes are applied like any other.
+:func:`apply_stream` needs no state store either (the destination *is* the state), and a
+micro-batch holding several load batches applies them one by one in batch order, so the
 result does not depend on how files were grouped into triggers.
+:func:`run_available_once` also remembers which messages have arrived.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stagemerge.functions.names import col
+from stagemerge.plans.apply import archive_rows
 from stagemerge.plans.jobs import (DEFAULT_MAX_BROADCAST_BYTES, RunReport, TableFamily,
                                    apply_to_store)
 from stagemerge.sources.store import ChangeStore
@@ -79,11 +82,9 @@ def apply_stream(changes: DataFrame, store: ChangeStore, spec: MergeSpec, tables
     With ``available_now`` the query processes what has arrived and stops,
     which suits scheduled runs; otherwise it keeps running."""
     def process(frame: DataFrame, epoch_id: int) -> None:
-        # The checkpoint names the stream, so a new checkpoint starts a new one.
-        stream = store.spark.read.text(f"{checkpoint}/metadata").first()[0]
-        for report in apply_micro_batch(store, spec, tables, frame, stream=json.loads(stream)["id"],
-                                        epoch=epoch_id, now=now,
-                                        max_broadcast_bytes=max_broadcast_bytes):
+        stream = _stream_id(store.spark, checkpoint)
+        for report in apply_micro_batch(store, spec, tables, frame, stream=stream, epoch=epoch_id,
+                                        now=now, max_broadcast_bytes=max_broadcast_bytes):
             if on_run is not None:
                 on_run(report)
 
@@ -97,7 +98,54 @@ def apply_stream(changes: DataFrame, store: ChangeStore, spec: MergeSpec, tables
 def run_available(changes: DataFrame, store: ChangeStore, spec: MergeSpec, tables: TableFamily,
                   checkpoint: str, **options) -> None:
     """Apply everything that has arrived, then return."""
-    query = apply_stream(changes, store, spec, tables, checkpoint, available_now=True, **options)
+    _finish(apply_stream(changes, store, spec, tables, checkpoint, available_now=True, **options))
+
+
+def run_available_once(changes: DataFrame, store: ChangeStore, spec: MergeSpec, tables: TableFamily,
+                       checkpoint: str, message_id: Sequence[str], *, now: datetime | None = None,
+                       max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> None:
+    """Apply everything that has arrived, each message once, then return.
+
+    A source that delivers at least once sends some messages again, perhaps long after.
+    Here the first copy of a message counts, and later ones are archived but
+    neither appended nor merged.  ``message_id`` names the columns that tell messages apart.
+
+    Two queries read the stream, each with its own progress under ``checkpoint``: one archives
+    every row, the other drops the copies and merges the rest, a micro-batch at a time.  The ids seen
+    so far are kept in the state store.  They never expire, since a watermark would also
+    drop first copies that come late; for long streams set the session's state store to RocksDB."""
+    spark, batch = store.spark, spec.batch_column
+
+    def archive(frame: DataFrame, epoch: int) -> None:
+        numbers = [r[0] for r in frame.select(col(batch)).distinct().collect()]
+        store.overwrite_batches(tables.archive, archive_rows(frame, spec), batch, numbers,
+                                f"{_stream_id(spark, f'{checkpoint}/archive')}-{epoch}")
+
+    def merge(frame: DataFrame, epoch: int) -> None:
+        stream = _stream_id(spark, f"{checkpoint}/merge")
+        if store.last_applied(tables.destination).get(stream, {}).get("run") == str(epoch):
+            return
+        frame = frame.persist()
+        try:
+            numbers = sorted(r[0] for r in frame.select(col(batch)).distinct().collect())
+            if numbers:
+                apply_to_store(store, spec, replace(tables, archive=None), frame, numbers, source=stream,
+                               run=str(epoch), now=now, max_broadcast_bytes=max_broadcast_bytes)
+        finally:
+            frame.unpersist()
+
+    for name, rows, step in (("archive", changes, archive),
+                             ("merge", changes.dropDuplicates(list(message_id)), merge)):
+        _finish(rows.writeStream.foreachBatch(step).option("checkpointLocation", f"{checkpoint}/{name}")
+                .queryName(f"{name}_{spec.name}").trigger(availableNow=True).start())
+
+
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The checkpoint names the stream, so a new checkpoint starts a new one."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

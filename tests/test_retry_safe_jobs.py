@@ -13,7 +13,7 @@ from stagemerge.plans.jobs import ApplyError, apply_in_order, apply_pending
 from stagemerge.session import new_run_folder
 from stagemerge.sources.schemas import OUTREACH_STAGING
 from stagemerge.spec import MergeSpec
-from stagemerge.streaming.stream import apply_micro_batch, change_stream, run_available
+from stagemerge.streaming.stream import apply_micro_batch, change_stream, run_available, run_available_once
 from tests.conftest import data_dir
 
 
@@ -255,6 +255,21 @@ def test_stream_applies_every_file_of_a_batch(spark):
     assert store.read(tables.archive).count() == staging.count()
 
 
+def test_redelivered_messages_count_once(spark):
+    """The second file holds a new batch and, made up for the test, all of the first file again."""
+    message = ["kafka_partition", "kafka_offset"]
+    staging = outreach.staging_scan(spark, data_dir("sf0.001")).where("batch_no < 23").dropDuplicates(message)
+    store, tables = outreach.open_store(spark, data_dir("sf0.001"), "redelivered", with_staging=False)
+    for arrived in ("batch_no = 21", "batch_no IN (21, 22)"):
+        staging.where(arrived).coalesce(1).write.mode("append").parquet(f"{store.root}/landing")
+        run_available_once(change_stream(spark, f"{store.root}/landing", OUTREACH_STAGING), store,
+                           outreach.SPEC, tables, f"{store.root}/checkpoint", message, now=outreach.RUN_CLOCK)
+    _same_rows(store.read(tables.destination), _step_by_step(spark, staging, ["batch_no = 21", "batch_no = 22"]))
+    archived = {r["batch_no"]: r["count"] for r in store.read(tables.archive).groupBy("batch_no").count().collect()}
+    staged = {r["batch_no"]: r["count"] for r in staging.groupBy("batch_no").count().collect()}
+    assert archived == {21: 2 * staged[21], 22: staged[22]}
+
+
 def test_replayed_micro_batch_applies_only_its_open_batches(spark):
     staging = outreach.staging_scan(spark, data_dir("sf0.001")).where("batch_no < 23")
     store, tables = outreach.open_store(spark, data_dir("sf0.001"), "replay", with_staging=False)
