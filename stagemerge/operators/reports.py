@@ -188,12 +188,17 @@ def late_changes(eligible: DataFrame, spec: MergeSpec, identity: Sequence[str],
 
 # -- destination profiles ------------------------------------------------
 def duplicate_keys(destination: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys held by two or more rows, and whether those rows are exact copies."""
-    whole = F.struct(*[col(c) for c in destination.columns])
+    """Keys held by two or more rows, and whether those rows are exact copies.
+
+    Rows are compared by 128 bits of hashes, so that a key sends its counts and hashes through
+    the shuffle and no whole rows."""
+    # A hash passes over NULLs, so it also takes in which columns are NULL.
+    row = [value for c in destination.columns for value in (col(c).isNull(), col(c))]
+    hashes = [F.xxhash64(F.lit(seed), *row) for seed in (1, 2)]
     return (destination.where(_all([col(k).isNotNull() for k in keys]))
             .groupBy(*[col(k).alias(k) for k in keys])
             .agg(F.count(F.lit(1)).alias("rows"),
-                 (F.countDistinct(whole) == 1).alias("exact_copies"))
+                 _all([F.min(h) == F.max(h) for h in hashes]).alias("exact_copies"))
             .where(F.col("rows") > 1))
 
 
