@@ -45,14 +45,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item; rows without an id stay."""
+    """Documents that hold no benchmark item; rows without an id, and null or empty texts, stay."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
     leaks = materialize(decontamination.find_items(docs, items).select("doc_id").distinct(), "leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of training sequences with their token ids."""
+    """Pieces of training sequences with their token ids; a null text is packed as an empty one."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(docs, tokenizer).withColumnRenamed("id", "doc_id")
 
