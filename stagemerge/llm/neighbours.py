@@ -6,6 +6,11 @@ A query walks a graph that links neighbouring centroids and stops where
 they are more than a set ratio farther away than the nearest one.  It is compared
 with every vector in the lists that it reached.
 
+A second search makes the result exact.  No vector of a list is nearer to a query than
+the list's centroid less the list's radius, so all other lists are read in which
+a vector could still be as near as the last one found.  The ratio only decides how much
+of the work the first search does.
+
 Vectors get one more coordinate that makes them all equally long.  The largest
 inner product is then the smallest distance, which is what clusters need.
 
@@ -30,12 +35,18 @@ from pyspark.sql.pandas.types import to_arrow_type
 from stagemerge.llm.storage import materialize
 
 
+#: More than the error of a distance between vectors of length 1.
+ROUNDING = 1e-6
+
+
 @dataclass
 class CentroidGraph:
     centroids: np.ndarray
     links: np.ndarray
     #: Vectors whose nearest centroid this is.
     own: np.ndarray | None = None
+    #: Distance of the farthest of them.
+    radius: np.ndarray | None = None
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, degree: int = 16, rounds: int = 12):
@@ -58,7 +69,10 @@ class CentroidGraph:
     def reachable(self, query: np.ndarray, ratio: float, least: int) -> np.ndarray:
         """Centroids within ``ratio`` of the nearest one's distance, nearest first, and as many
         more as hold ``least`` vectors of their own."""
-        known = {0: float(np.linalg.norm(self.centroids[0] - query))}
+        # Several starts, so that the walk doesn't end in a group of centroids far from the query.
+        starts = np.arange(0, len(self.centroids), int(np.ceil(len(self.centroids) ** 0.5)))
+        known = dict(zip(starts.tolist(),
+                         np.linalg.norm(self.centroids[starts] - query, axis=1).tolist()))
         expanded: set[int] = set()
         while ahead := [(d, c) for c, d in known.items() if c not in expanded]:
             distance, current = min(ahead)
@@ -74,6 +88,14 @@ class CentroidGraph:
         within = sum(known[c] <= ratio * known[ordered[0]] for c in ordered)
         return np.array(ordered[:max(within, int(np.searchsorted(held, least)) + 1)])
 
+    def unread(self, queries: np.ndarray, read: list[np.ndarray], found: np.ndarray) -> list[np.ndarray]:
+        """For each query the lists not yet ``read`` that may hold a vector within ``found``."""
+        open_lists = distances(queries, self.centroids) - self.radius <= found[:, None] + ROUNDING
+        open_lists &= self.own > 0
+        for row, lists in zip(open_lists, read):
+            row[lists] = False
+        return [np.flatnonzero(row) for row in open_lists]
+
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Euclidean distances; rounding below zero counts as zero."""
@@ -82,7 +104,7 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id",
-                    vector_col: str = "embedding", k: int = 20, ratio: float = 1.25,
+                    vector_col: str = "embedding", k: int = 20, ratio: float = 1.05,
                     boundary: float = 1.03, copies: int = 4, sample_rows: int = 20_000,
                     block_rows: int = 4096, part_rows: int = 4096) -> DataFrame:
     """``query_id``, ``rank``, ``id`` and ``score`` of the ``k`` nearest vectors of each query.
@@ -110,22 +132,38 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
     graph = CentroidGraph.fit(sample, lists)
 
     filed = materialize(_file(usable, graph, longest, boundary, copies, block_rows), "postings")
-    sizes = filed.groupBy("list").agg(F.count("*").alias("n"),
-                                      F.sum(F.col("own").cast("long")).alias("own")).collect()
-    graph.own, held = np.zeros(lists, int), np.zeros(lists, int)
+    sizes = filed.groupBy("list").agg(
+        F.count("*").alias("n"), F.count_if("own").alias("own"),
+        F.max(F.when(F.col("own"), F.col("apart"))).alias("radius")).collect()
+    held, graph.own, graph.radius = np.zeros(lists, int), np.zeros(lists, int), np.zeros(lists)
     for row in sizes:
-        graph.own[row["list"]], held[row["list"]] = row["own"], row["n"]
-    routes = materialize(_route(asked.select("id", "vector"), graph, ratio, k + 1), "routes")
-    reached = np.zeros(lists, int)
-    for row in routes.select(F.explode("lists").alias("list")).groupBy("list").count().collect():
-        reached[row["list"]] = row["count"]
-    filed, posted = _deal(filed, routes.withColumn("list", F.explode("lists")),
-                          -(-held // block_rows), -(-reached // part_rows))
+        held[row["list"]], graph.own[row["list"]] = row["n"], row["own"]
+        graph.radius[row["list"]] = row["radius"] or 0
     search = _best_in_block(k, to_arrow_type(id_type).to_pandas_dtype())
-    name = id_type.simpleString()
-    task = ["list", "block", "part"]
-    found = (filed.groupBy(*task).cogroup(posted.groupBy(*task))
-             .applyInPandas(search, f"query_id {name}, id {name}, score double"))
+
+    def nearest_in_lists(rows: DataFrame, sizes: np.ndarray, routes: DataFrame) -> DataFrame:
+        reached = np.zeros(lists, int)
+        for row in routes.select(F.explode("lists").alias("list")).groupBy("list").count().collect():
+            reached[row["list"]] = row["count"]
+        dealt, posted = _deal(rows, routes.withColumn("list", F.explode("lists")),
+                              -(-sizes // block_rows), -(-reached // part_rows))
+        task, name = ["list", "block", "part"], id_type.simpleString()
+        found = (dealt.groupBy(*task).cogroup(posted.groupBy(*task))
+                 .applyInPandas(search, f"query_id {name}, id {name}, score double"))
+        return _first(found, k)
+
+    routes = materialize(_route(asked.select("id", "vector"), graph, ratio, k + 1), "routes")
+    near = materialize(nearest_in_lists(filed, held, routes), "nearest-in-lists")
+    last = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"),
+                                                 F.col("score").alias("last"))
+    rest = materialize(_route_rest(routes.drop("last").join(last, "id", "left"), graph, longest),
+                       "further-routes")
+    further = nearest_in_lists(filed.where("own"), graph.own, rest)
+    return _first(near.unionByName(further).drop("rank"), k)
+
+
+def _first(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of each query; a vector found in several lists counts once."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -154,7 +192,8 @@ def _levelled(rows: np.ndarray, longest: float) -> np.ndarray:
 
 def _file(vectors: DataFrame, graph: CentroidGraph, longest: float, boundary: float, copies: int,
           block_rows: int) -> DataFrame:
-    """A row for each list that a vector belongs to; ``own`` marks its nearest."""
+    """A row for each list that a vector belongs to; ``own`` marks its nearest, ``apart`` is the
+    distance from the centroid."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, block_rows) for b in batches
                       for i in range(0, b.num_rows, block_rows)):
@@ -164,11 +203,13 @@ def _file(vectors: DataFrame, graph: CentroidGraph, longest: float, boundary: fl
             row, place = np.nonzero(near <= boundary * near[:, :1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
-                 pa.array(order[row, place].astype(np.int32)), pa.array(place == 0)],
-                ["id", "vector", "list", "own"])
+                 pa.array(order[row, place].astype(np.int32)), pa.array(place == 0),
+                 pa.array(near[row, place])],
+                ["id", "vector", "list", "own", "apart"])
 
     name = vectors.schema["id"].dataType.simpleString()
-    return vectors.mapInArrow(run, f"id {name}, vector array<double>, list int, own boolean")
+    return vectors.mapInArrow(run, f"id {name}, vector array<double>, list int, own boolean, "
+                                    "apart double")
 
 
 def _route(queries: DataFrame, graph: CentroidGraph, ratio: float, least: int) -> DataFrame:
@@ -179,12 +220,36 @@ def _route(queries: DataFrame, graph: CentroidGraph, ratio: float, least: int) -
             norms = np.linalg.norm(whole, axis=1, keepdims=True)
             lists = [graph.reachable(query, ratio, least)
                      for query in np.column_stack([whole / norms, np.zeros(len(whole))])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(lists, pa.list_(pa.int32()))],
-                ["id", "vector", "lists"])
+            yield _routed(batch, lists, np.full(len(whole), -np.inf))
+
+    return queries.mapInArrow(run, _routed_schema(queries))
+
+
+def _route_rest(routes: DataFrame, graph: CentroidGraph, longest: float) -> DataFrame:
+    """The queries with the other lists that may hold a vector as near as the ``last`` one found;
+    all others if too few were found."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, 1024) for b in batches for i in range(0, b.num_rows, 1024)):
+            whole = _matrix(batch.column(1))
+            norms = np.linalg.norm(whole, axis=1, keepdims=True)
+            last = batch.column(3).fill_null(-np.inf).to_numpy(zero_copy_only=False)
+            found = np.sqrt(np.maximum(2 - 2 * last / (norms[:, 0] * longest), 0))
+            read = [np.array(lists, int) for lists in batch.column(2).to_pylist()]
+            yield _routed(batch, graph.unread(np.column_stack([whole / norms, np.zeros(len(whole))]),
+                                              read, found), last)
+
+    return routes.select("id", "vector", "lists", "last").mapInArrow(run, _routed_schema(routes))
+
+
+def _routed(batch: pa.RecordBatch, lists: list[np.ndarray], last: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [batch.column(0), batch.column(1), pa.array(lists, pa.list_(pa.int32())), pa.array(last)],
+        ["id", "vector", "lists", "last"])
+
 
+def _routed_schema(queries: DataFrame) -> str:
     name = queries.schema["id"].dataType.simpleString()
-    return queries.mapInArrow(run, f"id {name}, vector array<double>, lists array<int>")
+    return f"id {name}, vector array<double>, lists array<int>, last double"
 
 
 def _deal(filed: DataFrame, posted: DataFrame, blocks: np.ndarray,
@@ -203,36 +268,47 @@ def _deal(filed: DataFrame, posted: DataFrame, blocks: np.ndarray,
 
     columns = ["id", "vector", "list"]
     return (filed.select(*columns, own(blocks).alias("block"), every(parts).alias("part")),
-            posted.select(*columns, every(blocks).alias("block"), own(parts).alias("part")))
+            posted.select(*columns, "last", every(blocks).alias("block"), own(parts).alias("part")))
 
 
 def _best_in_block(k: int, id_type):
-    """The ``k`` best candidates of a block for each of its queries.
+    """The ``k`` best candidates of a block for each of its queries, but none below ``last``.
 
     Equal vectors are compared once and share the score, so ties are exact.  Different
-    vectors that tie at the cut all stay until ids decide."""
+    vectors that tie at the cut all stay until ids decide.  Products of whole
+    matrices may round otherwise than the final scores, so all within rounding of the cut are scored."""
     def search(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        parts = [pd.DataFrame({"query_id": np.array([], id_type), "id": np.array([], id_type),
+                               "score": np.array([], float)})]
         if candidates.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "id": [], "score": []}).astype(
-                {"query_id": id_type, "id": id_type})
+            return parts[0]
         candidates = candidates.sort_values("id")
-        rows = np.stack(candidates["vector"].to_numpy())
         ids = candidates["id"].to_numpy()
-        distinct, group = np.unique(rows, axis=0, return_inverse=True)
+        distinct, group = np.unique(np.stack(candidates["vector"].to_numpy()), axis=0,
+                                    return_inverse=True)
         order = np.argsort(group, kind="stable")
         starts = np.searchsorted(group[order], np.arange(len(distinct) + 1))
-        found = []
-        for query, vector in zip(queries["id"], queries["vector"]):
-            scores = (distinct * vector).sum(axis=1)
-            cut = max(0, len(scores) - k - 1)
-            best = np.flatnonzero(scores >= np.partition(scores, cut)[cut])
-            named = np.concatenate([order[starts[b]:min(starts[b + 1], starts[b] + k + 1)]
-                                    for b in best])
-            named = named[ids[named] != query]
-            value = scores[group[named]]
-            top = np.lexsort((ids[named], -value))[:k]
-            found.append(pd.DataFrame({"query_id": query, "id": ids[named][top],
-                                       "score": value[top]}))
-        return pd.concat(found)
+        named = np.minimum(np.diff(starts), k + 1)
+        longest = np.linalg.norm(distinct, axis=1).max()
+        cut = max(0, len(distinct) - k - 1)
+        for first in range(0, len(queries), 256):
+            some = queries.iloc[first:first + 256]
+            vectors, asked = np.stack(some["vector"].to_numpy()), some["id"].to_numpy()
+            products = vectors @ distinct.T
+            least = np.maximum(np.partition(products, cut, axis=1)[:, cut], some["last"].to_numpy())
+            least -= 1e-12 * longest * np.linalg.norm(vectors, axis=1)
+            query, near = np.nonzero(products >= least[:, None])
+            score = np.concatenate([(distinct[near[i:i + 65536]] * vectors[query[i:i + 65536]]).sum(axis=1)
+                                    for i in range(0, len(near) or 1, 65536)])
+            # Every vector that is near enough stands for its first k + 1 ids.
+            copies = named[near]
+            pair = np.repeat(np.arange(len(near)), copies)
+            place = np.arange(len(pair)) - np.repeat(np.cumsum(copies) - copies, copies)
+            found = pd.DataFrame({"query": query[pair], "query_id": asked[query[pair]],
+                                  "id": ids[order[starts[near[pair]] + place]], "score": score[pair]})
+            found = found[found["id"] != found["query_id"]].sort_values(
+                ["query", "score", "id"], ascending=[True, False, True])
+            parts.append(found[found.groupby("query").cumcount() < k].drop(columns="query"))
+        return pd.concat(parts)
 
     return search

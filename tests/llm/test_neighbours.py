@@ -40,6 +40,17 @@ def test_recall_with_unequal_lengths_and_many_equal_vectors(spark):
     assert got[2500] == want[2500]
 
 
+def test_neighbours_in_distant_lists_are_found(spark):
+    """Short vectors in tight groups and a few long ones that point elsewhere."""
+    rng = np.random.default_rng(7)
+    middles = rng.normal(size=(60, 12))
+    rows = {i: middles[i % 60] + 0.01 * rng.normal(size=12) for i in range(2400)}
+    rows |= {i: 4 * rng.normal(size=12) for i in range(2400, 2700)}
+    vectors = spark.createDataFrame([(i, v.tolist(), 0) for i, v in rows.items()], SCHEMA)
+    got = search(vectors, vectors.where("vec_id % 20 = 0"), 20)
+    assert got == brute_force(rows, range(0, 2700, 20), 20)
+
+
 def test_no_task_gets_more_than_a_part_of_the_queries(spark, monkeypatch):
     plain = neighbours._best_in_block
 
