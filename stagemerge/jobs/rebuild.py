@@ -1,10 +1,9 @@
 """Rebuilding a destination from its change history.
 
 Because every staged row is archived, a destination can be rebuilt from
-nothing by replaying the archived batches and then the pending ones, each as
-its own apply run in batch order.  Each replayed batch is a retry-safe run
-with its own snapshot, so a failed rebuild resumes where it stopped and the
-lineage never grows beyond one batch.
+nothing by replaying the archived batches and then the pending ones in batch
+order, each by the rules of an apply run of its own.  Only the final state is
+written, so a long history costs one snapshot.
 
 Archived rows keep no Kafka position, so changes with equal source times
 are ordered by arrival time, load time and then their values instead.
@@ -17,16 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from stagemerge.jobs import outreach
 from stagemerge.operators.upkeep import compare_keys
 from stagemerge.plans.apply import archive_rows
-from stagemerge.plans.jobs import TableFamily, apply_in_order
+from stagemerge.plans.jobs import TableFamily, replay_in_order
 from stagemerge.session import new_database_name, new_run_folder
 from stagemerge.sources.schemas import OUTREACH_ARCHIVE, OUTREACH_DESTINATION
 from stagemerge.sources.store import ChangeStore
 from stagemerge.sources.tables import read_table
 
+
 def replay(store: ChangeStore, tables: TableFamily, history: DataFrame, spec, now) -> DataFrame:
-    """Apply ``history`` (rows in archive shape) batch by batch; the final destination."""
+    """Apply the batches of ``history`` (rows in archive shape) in order; the final destination."""
     store.load_staging(tables.staging, history, spec.batch_column)
-    apply_in_order(store, spec, tables, now=now)
+    replay_in_order(store, spec, tables, now=now)
     return store.read(tables.destination)
 
 
@@ -38,8 +38,7 @@ def rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
         archive_rows(outreach.staging_scan(spark, folder), spec))
     store = ChangeStore.create(spark, new_database_name(), new_run_folder(spark, "rebuild"))
     tables = TableFamily.of(outreach.TABLE)
-    store.load_destination(tables.destination, spark.createDataFrame([], OUTREACH_DESTINATION),
-                           bucket_keys=spec.keys, buckets=outreach.snapshot_buckets(spark))
+    store.load_destination(tables.destination, spark.createDataFrame([], OUTREACH_DESTINATION))
     store.create_partitioned(tables.archive, spark.createDataFrame([], OUTREACH_ARCHIVE))
     return replay(store, tables, history, spec, outreach.RUN_CLOCK)
 

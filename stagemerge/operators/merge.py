@@ -65,13 +65,15 @@ def _all(conditions: Sequence[Column]) -> Column:
 
 
 # -- step 1 --------------------------------------------------------------
-def listed_as_destination(destination: DataFrame, rows: DataFrame, spec: MergeSpec) -> DataFrame:
+def listed_as_destination(destination: DataFrame, rows: DataFrame, spec: MergeSpec,
+                          *further: Column) -> DataFrame:
     """``rows`` cut to the listed columns, cast to the destination's types and
-    laid out like the destination; unlisted columns (the stamp among them) are NULL."""
+    laid out like the destination, then ``further`` columns; unlisted columns (the stamp among
+    them) are NULL."""
     listed = set(spec.columns)
     return rows.select(*[col(f.name).cast(f.dataType).alias(f.name) if f.name.lower() in listed
                          else F.lit(None).cast(f.dataType).alias(f.name)
-                         for f in destination.schema.fields])
+                         for f in destination.schema.fields], *further)
 
 
 def union_listed(destination: DataFrame, rows: DataFrame, spec: MergeSpec) -> DataFrame:

@@ -39,6 +39,7 @@ from stagemerge.functions.stamp import utc_wall_clock
 from stagemerge.operators.changes import filter_unversioned, latest_changes
 from stagemerge.operators.merge import (ACTION, ACTIONS, append_unversioned, classify_in_parts,
                                         listed_as_destination, merge_conflicts, merged_rows)
+from stagemerge.operators.replay import replay_batches
 from stagemerge.plans.apply import apply_changes, archive_rows
 from stagemerge.sources.store import ChangeStore
 from stagemerge.spec import MergeSpec, SpecError
@@ -272,3 +273,29 @@ def apply_in_order(store: ChangeStore, spec: MergeSpec, tables: TableFamily, *,
         reports.append(apply_pending(store, spec, tables, batches=[batch], now=now,
                                      max_broadcast_bytes=max_broadcast_bytes, on_step=on_step))
     return reports
+
+
+def replay_in_order(store: ChangeStore, spec: MergeSpec, tables: TableFamily, *,
+                    now: datetime | None = None) -> list[int]:
+    """Leave the tables as :func:`apply_in_order` does, but write one snapshot for all batches.
+
+    Meant for long histories, where a snapshot per batch takes most of the time.  Every
+    batch is archived, and all are drained once the snapshot is published; a rerun after a failure
+    starts with the batches that are still staged.  Returns the batches applied."""
+    if not spec.dedupe_within_keys:
+        return [b for r in apply_in_order(store, spec, tables, now=now) for b in r.batches]
+    # Drains what a failed run published but left staged.
+    apply_pending(store, spec, tables, batches=[], now=now)
+    batches = store.pending_batches(tables.staging)
+    if batches:
+        changes, destination = store.read(tables.staging), store.read(tables.destination)
+        changes = changes.where(col(spec.batch_column).isin(*batches))
+        spec.check_schemas(changes.schema, destination.schema)
+        store.overwrite_batches(tables.archive, archive_rows(changes, spec), spec.batch_column, batches,
+                                tables.staging)
+        applied = store.last_applied(tables.destination) | {
+            tables.staging: {"run": "", "batches": batches}}
+        store.publish_snapshot(tables.destination, store.write_snapshot(
+            tables.destination, replay_batches(destination, changes, spec, utc_wall_clock(now)), applied))
+        store.drop_batches(tables.staging, spec.batch_column, batches)
+    return batches
