@@ -38,9 +38,11 @@ from stagemerge.functions.names import col
 from stagemerge.functions.stamp import utc_wall_clock
 from stagemerge.operators.changes import filter_unversioned, latest_changes
 from stagemerge.operators.merge import (ACTION, ACTIONS, append_unversioned, classify_in_parts,
-                                        listed_as_destination, merge_conflicts, merged_rows)
+                                        listed_as_destination, merge_changes, merge_conflicts,
+                                        merged_rows)
 from stagemerge.operators.replay import replay_batches
 from stagemerge.plans.apply import apply_changes, archive_rows
+from stagemerge.session import new_run_folder
 from stagemerge.sources.store import ChangeStore
 from stagemerge.spec import MergeSpec, SpecError
 
@@ -117,6 +119,33 @@ def write_measured(frame: DataFrame, path: str) -> int:
     return int(observation.get.get("bytes") or 0)
 
 
+def merged_by_broadcasts(destination: DataFrame, changes: DataFrame, spec: MergeSpec, now: datetime | None,
+                         max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES // 2) -> DataFrame:
+    """The destination after one run in the broadcast shape, for changes of any size.
+
+    Changes beyond ``max_broadcast_bytes`` go out in several shares, one after the other.  Keys
+    are dealt by hash, and each share is merged into the rows with its keys, which stay in place."""
+    spark = destination.sparkSession
+    latest_path, appended_path, merged_path = (new_run_folder(spark, f"broadcast-{part}")
+                                               for part in ("changes", "appended", "merged"))
+    size = write_measured(latest_changes(changes, spec), latest_path)
+    latest = spark.read.parquet(latest_path)
+    listed_as_destination(destination, filter_unversioned(changes, spec.source_ts), spec) \
+        .write.parquet(appended_path)
+    base = destination.unionByName(spark.read.schema(destination.schema).parquet(appended_path))
+    shares = max(1, -(-size // max_broadcast_bytes))
+    types = {f.name.lower(): f.dataType for f in destination.schema.fields}
+
+    def of_share(rows: DataFrame, number: int) -> DataFrame:
+        keys = [col(k).cast(types[k]) for k in spec.keys]
+        return rows.where(F.pmod(F.xxhash64(*keys), F.lit(shares)) == number)
+
+    for number in range(shares):
+        merge_changes(of_share(base, number), of_share(latest, number), spec, now, "broadcast") \
+            .write.mode("append").parquet(merged_path)
+    return spark.read.schema(destination.schema).parquet(merged_path)
+
+
 def _step(hook: Callable[[str], None] | None, name: str) -> None:
     if hook is not None:
         hook(name)

@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 
 from stagemerge.jobs import outreach, outreach_reports, rebuild, settings, upkeep, upkeep_sql
-from stagemerge.plans.jobs import apply_in_order
+from stagemerge.plans.jobs import apply_in_order, merged_by_broadcasts
+from stagemerge.session import new_run_folder
 from tests.conftest import assert_same_bag, data_dir, duck_views
 
 
@@ -49,6 +50,16 @@ def test_both_merge_shapes_give_every_row_equally_often(spark):
     assert want == {tuple(r)[:-2]: r.broadcast_copies for r in rows}
 
 
+def test_changes_broadcast_in_shares_give_the_same_target(spark):
+    path = data_dir("odd")
+    target, staging = outreach.destination_scan(spark, path), outreach.staging_scan(spark, path)
+    written = new_run_folder(spark, "shares")
+    merged_by_broadcasts(target, staging, outreach.SPEC, outreach.RUN_CLOCK,
+                         max_broadcast_bytes=30_000).write.parquet(written)
+    want = outreach.apply_to_target(spark, path)
+    assert Counter(map(tuple, spark.read.parquet(written).collect())) == Counter(map(tuple, want.collect()))
+
+
 def test_replay_report_agrees_with_both_tables(spark):
     path = data_dir("sf0.001")
     report = rebuild.archive_replay_matches_target(spark, path).collect()
