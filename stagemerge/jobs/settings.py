@@ -96,7 +96,7 @@ def _apply_alone(store: ChangeStore, shared: TableFamily, spec: MergeSpec, numbe
     spec.check_schemas(changes.schema, store.read(shared.destination).schema)
     own = replace(shared, destination=f"{shared.destination}_{number}",
                   archive=f"{shared.archive}_{number}")
-    store.branch(own.destination, store.location(shared.destination))
+    store.branch(own.destination, store.location(shared.destination), shared.destination)
     store.create_partitioned(own.archive, store.read(shared.archive).limit(0), spec.batch_column)
     report = apply_to_store(store, spec, own, changes, store.pending_batches(own.staging),
                             source=own.staging, now=outreach.RUN_CLOCK)

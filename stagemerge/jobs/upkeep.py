@@ -100,7 +100,7 @@ def withdraw(store: ChangeStore, spec: MergeSpec, tables: TableFamily, batch: in
         raise ValueError(f"no kept snapshot of {tables.destination} starts before batch {batch}")
     branch = replace(tables, destination=f"{tables.destination}_without_{batch}",
                      archive=f"{tables.archive}_without_{batch}")
-    store.branch(branch.destination, history[first - 1][0])
+    store.branch(branch.destination, history[first - 1][0], tables.destination)
     store.create_partitioned(branch.archive, store.read(tables.archive).limit(0), spec.batch_column)
     for batches in runs[first:]:
         again = [b for b in batches if b != batch]
@@ -112,7 +112,8 @@ def withdraw(store: ChangeStore, spec: MergeSpec, tables: TableFamily, batch: in
 
 def withdraw_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all pending batches in order, then take the faulty one back out."""
-    store, tables = outreach.open_store(spark, folder, "withdraw_batch")
+    store, tables = outreach.open_store(spark, folder, "withdraw_batch",
+                                        buckets=outreach.snapshot_buckets(spark))
     apply_in_order(store, outreach.SPEC, tables, now=outreach.RUN_CLOCK)
     withdraw(store, outreach.SPEC, tables, FAULTY_BATCH, outreach.RUN_CLOCK)
     return store.read(tables.destination)
@@ -120,7 +121,8 @@ def withdraw_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot of the target after in-order runs: its last batch and its rows."""
-    store, tables = outreach.open_store(spark, folder, "snapshot_history")
+    store, tables = outreach.open_store(spark, folder, "snapshot_history",
+                                        buckets=outreach.snapshot_buckets(spark))
     apply_in_order(store, outreach.SPEC, tables, now=outreach.RUN_CLOCK)
     schema = store.read(tables.destination).schema
     rows = [(number, max(applied.get(tables.staging, {}).get("batches", []), default=None),

@@ -71,7 +71,7 @@ class ChangeStore:
 
     def write_note(self, path: str, value: object) -> None:
         """Keep a small value under ``path``; writing it again changes nothing."""
-        self.spark.createDataFrame([(json.dumps(value),)], "value string").coalesce(1) \
+        self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(value)).alias("value")) \
             .write.mode("append").parquet(path)
 
     def read_note(self, path: str) -> object | None:
@@ -225,10 +225,10 @@ class ChangeStore:
             path = note.get("follows")
         return found[::-1]
 
-    def branch(self, name: str, snapshot: str) -> None:
-        """Create the table ``name`` on an existing snapshot, whose files it shares; tables on
-        one snapshot go on apart."""
-        self.spark.sql(f"CREATE TABLE {self.name(name)} USING parquet LOCATION {_sql_text(snapshot)}")
+    def branch(self, name: str, snapshot: str, of: str) -> None:
+        """Create the table ``name`` on an existing snapshot of the table ``of``, whose files and layout
+        it shares; tables on one snapshot go on apart."""
+        self.spark.sql(f"CREATE TABLE {self.name(name)} LIKE {self.name(of)} LOCATION {_sql_text(snapshot)}")
 
     def bucketing(self, table: str) -> tuple[int, list[str]] | None:
         """(bucket count, bucket columns) of a bucketed table, else None."""
