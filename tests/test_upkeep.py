@@ -33,6 +33,13 @@ def test_withdrawn_batch_leaves_no_trace(spark, folder):
     assert Counter(map(tuple, upkeep.withdraw_batch(spark, path).collect())) == want
 
 
+def test_a_branch_keeps_the_layout(spark):
+    store, tables = outreach.open_store(spark, data_dir("odd"), "branch", with_staging=False, buckets=3)
+    store.branch("other", store.location(tables.destination), tables.destination)
+    assert store.bucketing("other") == store.bucketing(tables.destination) == (3, ["id", "client_id"])
+    assert store.read("other").count() == store.read(tables.destination).count()
+
+
 def test_history_names_each_run_and_its_rows(spark):
     path = data_dir("sf0.001")
     rows = upkeep.snapshot_history(spark, path).orderBy("snapshot_no").collect()
