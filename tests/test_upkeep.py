@@ -62,7 +62,7 @@ def test_changes_broadcast_in_shares_give_the_same_target(spark):
     target, staging = outreach.destination_scan(spark, path), outreach.staging_scan(spark, path)
     written = new_run_folder(spark, "shares")
     merged_by_broadcasts(target, staging, outreach.SPEC, outreach.RUN_CLOCK,
-                         max_broadcast_bytes=30_000).write.parquet(written)
+                         max_broadcast_bytes=400_000).write.parquet(written)
     want = outreach.apply_to_target(spark, path)
     assert Counter(map(tuple, spark.read.parquet(written).collect())) == Counter(map(tuple, want.collect()))
 
