@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import chain
+from struct import pack as pack_numbers
 
 import numpy as np
 import pyarrow as pa
@@ -103,42 +103,86 @@ def packing_task(vocabulary: str, limits: np.ndarray, end_id: int, id_arrow: pa.
 
 
 class TextEncoder:
-    """Token ids of texts, encoding each different word of a pool once.
+    """Token ids of texts, encoding each different run of characters once.
 
-    Holds for tokenizers that drop white space and case and never merge across white
-    space.  A word of plain ASCII is put together from the runs of letters, single digits and
-    runs of signs that such a tokenizer splits it into.  There are far fewer of them; they and all
-    other words are kept from pool to pool."""
+    Holds for tokenizers that drop white space and case, never merge across white space and give
+    their model runs of letters as they are.  A word of ASCII and Latin-1 letters is put together
+    from the runs of letters, single digits and runs of signs that such a tokenizer splits it into; any
+    other word is one run.  The runs of a whole pool are found at once, and their ids are kept from pool to pool."""
 
-    RUNS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+    GAP, LETTER, DIGIT, SIGN, OTHER = range(5)
+    CONTRACTION = re.compile(rb"'(?:[stmd]|re|ve|ll)")
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.runs: dict[str, bytes] = {}
-        marks = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
-        self.marks = re.compile("|".join(map(re.escape, marks)) or r"(?!)")
+        self.marks = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self.letter_marks = any(mark.isalpha() for mark in self.marks)
+        self.kinds = np.full(256, self.OTHER, np.uint8)
+        self.kinds[[ord(" "), ord("\n")]] = self.GAP
+        self.kinds[ord("!"):ord("~") + 1] = [
+            self.LETTER if c.isalpha() else self.DIGIT if c.isdigit() else self.SIGN
+            for c in map(chr, range(ord("!"), ord("~") + 1))]
+
+        # In UTF-8 the letters from À to ÿ are 0xC3 and a byte that case changes as in ASCII, but for ß.
+        self.lower = np.arange(256, dtype=np.uint8)
+        for start, end in ((ord("A"), ord("Z")), (0x80, 0x9E)):
+            self.lower[start:end + 1] += 0x20
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        spaced = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
-        words = pc.split_pattern(spaced, " ")
-        coded = words.flatten().dictionary_encode()
-        made = self._words(coded.dictionary.to_pylist())
-        ids, sizes = np.frombuffer(b"".join(made), "<u4"), np.array([len(m) // 4 for m in made], int)
-        used = coded.indices.to_numpy()
-        ends = np.cumsum(sizes[used])
-        moved = (np.cumsum(sizes) - sizes)[used] - (ends - sizes[used])
-        flat = ids[np.repeat(moved, sizes[used]) + np.arange(sizes[used].sum())]
-        cuts = np.append(0, ends)[words.offsets.to_numpy()].tolist()
+        # A gap after each text keeps runs within it.
+        lines = [(text or "").encode() + b"\n" for text in texts.to_pylist()]
+        starts, runs = self._split(b"".join(lines))
+        coded = runs.dictionary_encode()
+        ids = pa.array(self._ids(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[:len(ids) + 1] // 4
+        flat = np.frombuffer(ids.buffers()[2] or b"", "<u4", ends[-1])
+        cuts = ends[np.searchsorted(starts, np.cumsum([0, *map(len, lines)]))].tolist()
         return [flat[start:end] for start, end in zip(cuts, cuts[1:])]
 
-    def _words(self, words: list[str]) -> list[bytes]:
+    def _split(self, data: bytes) -> tuple[np.ndarray, pa.Array]:
+        """Where the runs in ``data`` start; and the runs, with a null for each gap."""
+        letters = np.frombuffer(data, np.uint8)
+        kind = self.kinds[letters]
+        leads = np.flatnonzero(letters == 0xC3)
+        leads = leads[~np.isin(letters[leads + 1], (0x97, 0xB7))]  # × and ÷ are signs
+        kind[leads] = kind[leads + 1] = self.LETTER
+        for mark in self.marks:
+            if mark in data:
+                for found in re.finditer(re.escape(mark), data):
+                    kind[found.start():found.end()] = self.OTHER
+        other = kind == self.OTHER
+        if other.any():
+            word = np.cumsum(kind == self.GAP, dtype=np.int32)
+            whole = np.zeros(len(data) + 1, bool)
+            whole[word[other]] = True
+            kind[whole[word] & (kind != self.GAP)] = self.OTHER
+        lower = np.where(kind == self.LETTER, self.lower[letters], letters)
+        first = kind == self.DIGIT
+        first[:1] = True
+        first[1:] |= kind[1:] != kind[:-1]
+        for found in self.CONTRACTION.finditer(lower.tobytes()):
+            if first[found.start()] and kind[found.start()] == self.SIGN:
+                first[found.start() + 1], first[found.end()] = False, True
+        starts = np.flatnonzero(first)
+        runs = pa.StringArray.from_buffers(
+            len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(lower),
+            pa.py_buffer(np.packbits(kind[starts] != self.GAP, bitorder="little")))
+        return starts, runs
+
+    def _ids(self, runs: list[str]) -> list[bytes]:
         if len(self.runs) > CACHED_RUNS:
             self.runs.clear()
-        split = [self.RUNS.findall(w.lower()) if w.isascii() and w.isprintable()
-                 and not self.marks.search(w) else [w] for w in words]
-        new = list(set(chain.from_iterable(split)).difference(self.runs))
-        self.runs.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.runs.__getitem__, runs)) for runs in split]
+        tokenize, others = self.tokenizer.model.tokenize, []
+        for run in runs:
+            if run not in self.runs:
+                if run.isascii() and run.isalpha() and not self.letter_marks:
+                    ids = [token.id for token in tokenize(run)]
+                    self.runs[run] = pack_numbers(f"<{len(ids)}I", *ids)
+                else:
+                    others.append(run)
+        self.runs.update(zip(others, self._encode(others)))
+        return [self.runs[run] for run in runs]
 
     def _encode(self, words: list[str]) -> list[bytes]:
         if not words:

@@ -12,7 +12,7 @@ import pytest
 from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
-from stagemerge.llm.packing import pack, packing_task
+from stagemerge.llm.packing import TextEncoder, pack, packing_task
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [None, "", "  ", "It's a   test, isn't it?", "Zwei\n\tWörter", "a b<|endoftext|>c d",
@@ -72,3 +72,17 @@ print(sum(b.num_rows for b in pickle.load(open("task", "rb"))([batch])))
                           capture_output=True)
     assert made.returncode == 0, made.stderr
     assert int(made.stdout) >= 2
+
+
+def test_encoder_gives_the_tokenizers_ids_and_encodes_each_run_once():
+    """Pieces of made-up text, joined at random, with every kind of word boundary."""
+    tokenizer = Tokenizer.from_file(PATH)
+    pieces = ["'", "'s", "'RE", "ll", "don", "South", " ", "\n", "\t", ".", '"', "23", "é", "É", "ß", "×", "÷",
+              "ÿ", "́", "ā", "İ", "漢", "<|endoftext|>", "<|ENDOFTEXT|>", "\x1f"]
+    chosen = np.random.default_rng(5)
+    texts = ["".join(chosen.choice(pieces, chosen.integers(12))) for _ in range(3000)]
+    for text, ids in zip(texts, TextEncoder(tokenizer)(pa.array(texts))):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    encoder = TextEncoder(tokenizer)
+    encoder(pa.array(["Été, été. (ÉTÉ)", "l'été's été!"]))
+    assert {run for run in encoder.runs if "t" in run.lower()} == {"été"}
