@@ -11,6 +11,9 @@ are ordered by arrival time, load time and then their values instead.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from stagemerge.jobs import outreach
@@ -44,8 +47,12 @@ def rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_replay_matches_target(spark: SparkSession, folder: str) -> DataFrame:
-    """Per key, whether the rebuilt target holds the same rows as the one applied in order."""
+    """Per key, whether the rebuilt target holds the same rows as the one applied in order.
+
+    Each target has a store of its own, so both are made at the same time."""
     spec = outreach.SPEC
-    return compare_keys(outreach.apply_batches_in_order(spark, folder),
-                        rebuild_from_archive(spark, folder), spec.columns, spec.keys,
+    with ThreadPoolExecutor(2) as pool:
+        applied, rebuilt = [pool.submit(inheritable_thread_target(spark)(job), spark, folder)
+                            for job in (outreach.apply_batches_in_order, rebuild_from_archive)]
+    return compare_keys(applied.result(), rebuilt.result(), spec.columns, spec.keys,
                         ("applied_rows", "rebuilt_rows"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import datetime
+from threading import Barrier
 
-from stagemerge.jobs import outreach
+from stagemerge.jobs import outreach, rebuild
 from stagemerge.operators.replay import replay_batches
 from stagemerge.plans.jobs import replay_in_order
+from stagemerge.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.test_properties import DEST, NOW, SPEC, STAGE
 
@@ -56,3 +58,17 @@ def test_replay_writes_one_snapshot_and_archives_every_row(spark):
     assert store.read(tables.archive).count() == staged
     assert store.pending_batches(tables.staging) == []
     assert replay_in_order(store, outreach.SPEC, tables) == []
+
+
+def test_comparison_makes_both_targets_at_the_same_time(spark, monkeypatch):
+    """Each stand-in waits until the other has started."""
+    both = Barrier(2, timeout=30)
+
+    def target(session, folder):
+        both.wait()
+        return read_table(session, folder, outreach.TABLE)
+
+    monkeypatch.setattr(outreach, "apply_batches_in_order", target)
+    monkeypatch.setattr(rebuild, "rebuild_from_archive", target)
+    report = rebuild.archive_replay_matches_target(spark, data_dir("sf0.001"))
+    assert report.count() > 0 and report.where("NOT matches").count() == 0
