@@ -223,24 +223,29 @@ class Packer:
                 items.append(piece)
         items, self.open = self.open + items, []
         demands = np.array([i.demand() for i in items], dtype=float).reshape(-1, 3)
+        shares = demands / self.limits
         waiting = np.ones(len(items), dtype=bool)
         room = self.limits.copy()
         while waiting.any():
-            fits = waiting & (demands <= room).all(axis=1)
-            if fits.any():
-                match = (demands / self.limits) @ (room / self.limits)
+            fits = waiting.copy()
+            for demand, free in zip(demands.T, room):
+                fits &= demand <= free
+            fitting = fits.any()
+            if fitting:
+                match = shares @ (room / self.limits)
                 chosen = int(np.argmax(np.where(fits, match, -1)))
                 waiting[chosen] = False
                 self.open.append(items[chosen])
+                room = room - items[chosen].demand()
             else:
                 chosen = int(np.argmax(np.where(waiting, demands[:, 0], -1)))
                 size = items[chosen].fitting(room)
                 if size:
                     piece, items[chosen] = items[chosen].split(size)
                     demands[chosen] = items[chosen].demand()
+                    shares[chosen] = demands[chosen] / self.limits
                     self.open.append(piece)
-            room = self.limits - np.sum([p.demand() for p in self.open], axis=0)
-            if not room[0] or not fits.any():
+            if not room[0] or not fitting:
                 done.append(self.open)
                 self.open, room = [], self.limits.copy()
         return done
