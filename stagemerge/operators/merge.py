@@ -50,6 +50,7 @@ SALT = HELPER_PREFIX + "salt"
 CHANGE_SALT = HELPER_PREFIX + "change_salt"
 CHANGE_PREFIX = HELPER_PREFIX + "chg_"
 MATCHED_PREFIX = HELPER_PREFIX + "hit_"
+APPENDED = HELPER_PREFIX + "appended"
 
 ACTIONS = ("update", "delete", "keep", "insert", "noop")
 STRATEGIES = ("shuffle", "broadcast")
@@ -281,47 +282,43 @@ def merge_conflicts(base: DataFrame, latest: DataFrame, spec: MergeSpec) -> Data
 
 
 def classify_in_parts(destination: DataFrame, unversioned: DataFrame, latest: DataFrame,
-                      spec: MergeSpec, *, broadcast: bool,
-                      buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """The classified join split in two: destination rows, and everything else.
-
-    Used when the destination is bucketed on the match keys.  The
-    destination is joined on its own, so Spark reads it bucket by bucket and
-    shuffles (or broadcasts) only the changes; the first part keeps the
-    destination's bucket partitioning all the way to the snapshot write.
-    The second part holds this batch's unversioned rows and the changes that
-    matched no row at all, and is small.  In the shuffle shape the changes
-    are hash-partitioned into the destination's bucket count once and reused
-    by every join."""
+                      spec: MergeSpec, *, broadcast: bool, buckets: int) -> DataFrame:
+    """The classified join of a destination bucketed on the match keys.
+
+    The destination is joined on its own, so Spark reads it bucket by bucket and
+    shuffles (or broadcasts) only the changes.  This batch's unversioned rows are joined
+    apart.  Every row, also one that only a change holds, ends up with the rows of its bucket,
+    so inserts are spread over all buckets.  In the shuffle shape ``latest`` comes hash-partitioned
+    on the keys into the destination's bucket count, and both joins use it as it is."""
     pairs = _key_pairs(destination, spec)
     changes = _prefixed_changes(latest)
-    if not broadcast:
-        changes = changes.repartition(buckets, *[col(c) for _, c in pairs])
     upsert = is_upsert_op(F.col(change_column(spec.op_column)))
-    joined_changes = F.broadcast(changes) if broadcast else changes
     condition = _all([col(b) == col(c) for b, c in pairs])
-    dest_side = destination.withColumn(IN_BASE, F.lit(True)).join(
-        joined_changes, condition, "left_outer" if broadcast else "full_outer")
-    dest_part = dest_side.where(F.col(IN_BASE).isNotNull()).withColumn(ACTION, _action(upsert))
+    on_hits = _all([col(MATCHED_PREFIX + c) == col(c) for _, c in pairs])
+    in_base = F.lit(True)
 
-    def hits(rows: DataFrame) -> DataFrame:
-        keys = rows.select(*[col(b).alias(MATCHED_PREFIX + c) for b, c in pairs])
-        targets = changes.select(*[c for _, c in pairs])
-        return keys.join(F.broadcast(targets) if broadcast else targets,
-                         _all([col(MATCHED_PREFIX + c) == col(c) for _, c in pairs]),
-                         "left_semi").distinct()
-
-    def unmatched(lone: DataFrame, matched: DataFrame) -> DataFrame:
-        return lone.join(matched, _all([col(c) == col(MATCHED_PREFIX + c) for _, c in pairs]),
-                         "left_anti")
+    def keys_of(rows: DataFrame) -> DataFrame:
+        return rows.select(*[col(b).alias(MATCHED_PREFIX + c) for b, c in pairs])
 
     if broadcast:
-        lone = unmatched(changes, F.broadcast(hits(destination)))
+        small = F.broadcast(changes)
+        dest_side = destination.withColumn(IN_BASE, in_base).join(small, condition, "left_outer")
+        unversioned_side = unversioned.withColumn(IN_BASE, in_base).join(small, condition, "left_outer")
+        lone = changes
+        for rows in (destination, unversioned):
+            hits = keys_of(rows).join(F.broadcast(changes.select(*[c for _, c in pairs])), on_hits,
+                                      "left_semi").distinct()
+            lone = lone.join(F.broadcast(hits), on_hits, "left_anti")
+        # A lone change has its keys in the change's columns only.
+        types = _types(destination)
+        keys = [F.coalesce(col(b), col(c).cast(types[b.lower()])) for b, c in pairs]
+        batch_side = unversioned_side.unionByName(lone, allowMissingColumns=True).repartition(buckets, *keys)
     else:
-        lone = dest_side.where(F.col(IN_BASE).isNull()).select(*changes.columns)
-    unversioned_side = unversioned.withColumn(IN_BASE, F.lit(True)).join(
-        joined_changes, condition, "left_outer")
-    lone = unmatched(lone, hits(unversioned))
-    batch_part = unversioned_side.unionByName(lone, allowMissingColumns=True) \
-        .withColumn(ACTION, _action(upsert))
-    return dest_part, batch_part
+        unversioned = unversioned.repartition(buckets, *[col(b) for b, _ in pairs])
+        appended = keys_of(unversioned).distinct().withColumn(APPENDED, F.lit(True))
+        marked = changes.join(appended, on_hits, "left_outer").select(*changes.columns, APPENDED)
+        # A change that hits an unversioned row but none of the destination is no insert.
+        dest_side = (destination.withColumn(IN_BASE, in_base).join(marked, condition, "full_outer")
+                     .where(F.col(IN_BASE).isNotNull() | F.col(APPENDED).isNull()).drop(APPENDED))
+        batch_side = unversioned.withColumn(IN_BASE, in_base).join(changes, condition, "left_outer")
+    return dest_side.unionByName(batch_side).withColumn(ACTION, _action(upsert))

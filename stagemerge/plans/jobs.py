@@ -36,7 +36,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DecimalType, MapType, Strin
 
 from stagemerge.functions.names import col
 from stagemerge.functions.stamp import utc_wall_clock
-from stagemerge.operators.changes import filter_unversioned, latest_changes
+from stagemerge.operators.changes import filter_unversioned, latest_changes, project_columns
 from stagemerge.operators.merge import (ACTION, ACTIONS, append_unversioned, classify_in_parts,
                                         listed_as_destination, merge_changes, merge_conflicts,
                                         merged_rows)
@@ -176,7 +176,12 @@ def apply_to_store(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
 
     if finished is None:
         latest_path = store.new_path(tables.destination, f"work/{work}/latest")
-        latest_bytes = write_measured(latest_changes(changes, spec), latest_path)
+        # The merge needs no other columns, so no others are shuffled and written.
+        merged_columns = list(dict.fromkeys([*spec.columns, *spec.keys, spec.op_column]))
+        ordering = [c for c in dict.fromkeys([*spec.dedupe_keys, *spec.change_order, spec.source_ts])
+                    if c not in merged_columns]
+        compacted = latest_changes(project_columns(changes, [*merged_columns, *ordering]), spec)
+        latest_bytes = write_measured(project_columns(compacted, merged_columns), latest_path)
         latest = store.spark.read.parquet(latest_path)
         if not spec.dedupe_within_keys and merge_conflicts(
                 append_unversioned(destination, changes, spec), latest, spec).limit(1).count():
@@ -234,18 +239,22 @@ def _write_merged(store: ChangeStore, spec: MergeSpec, tables: TableFamily, chan
         # bucketed on the match keys: merge bucket by bucket, never shuffling the destination
         report.strategy += "+bucketed"
         unversioned = filter_unversioned(changes, spec.source_ts)
-        dest_part, batch_part = classify_in_parts(
+        if report.strategy.startswith("shuffle"):
+            # Dealt to the buckets once, kept for the two joins that read them.
+            latest = latest.repartition(layout[0], *[col(k) for k in spec.keys]).persist()
+        # One observation over all of it: the parts can come from different sessions
+        # (a stream's micro-batch), and only the executing session reports metrics.
+        classified = classify_in_parts(
             destination, listed_as_destination(destination, unversioned, spec), latest, spec,
             broadcast=report.strategy.startswith("broadcast"), buckets=layout[0])
-        keys = [col(k) for k in layout[1]]
-        # One observation over both parts: they can come from different sessions
-        # (a stream's micro-batch), and only the executing session reports metrics.
-        classified = dest_part.unionByName(batch_part.repartition(layout[0], *keys))
         merged = merged_rows(observed(classified), destination.columns, types, spec, now)
     else:
         applied = apply_changes(destination, changes, spec, now, report.strategy, latest=latest)
         merged = merged_rows(observed(applied.classified), destination.columns, types, spec, now)
-    path = store.write_snapshot(tables.destination, merged, applied_after)
+    try:
+        path = store.write_snapshot(tables.destination, merged, applied_after)
+    finally:
+        latest.unpersist()
     report.actions = {a: sum(int(o.get[a]) for o in observations) for a in ACTIONS}
     return path
 

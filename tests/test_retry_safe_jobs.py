@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagemerge.jobs import outreach
+from stagemerge.operators.merge import ACTION, classify_in_parts
 from stagemerge.plans.apply import apply_changes
 from stagemerge.plans.jobs import ApplyError, apply_in_order, apply_pending
 from stagemerge.session import new_run_folder
@@ -280,3 +281,16 @@ def test_replayed_micro_batch_applies_only_its_open_batches(spark):
     assert [r.batches for r in replayed] == [[22]]
     assert apply_micro_batch(store, outreach.SPEC, tables, staging, **run) == []
     assert store.read(tables.archive).count() == staging.count()
+
+
+@pytest.mark.parametrize("shape", ["broadcast", "shuffle"])
+def test_inserts_into_a_bucketed_destination_are_spread_over_its_buckets(spark, shape):
+    store, tables = outreach.open_store(spark, data_dir("sf0.001"), f"spread_{shape}", with_staging=False,
+                                        buckets=4)
+    destination = store.read(tables.destination)
+    latest = (spark.range(1, 201).select((-F.col("id")).alias("id"), F.col("id").alias("client_id"),
+                                         F.lit("+I").alias("op")).repartition(4, "id", "client_id"))
+    classified = classify_in_parts(destination, destination.limit(0), latest, outreach.SPEC,
+                                   broadcast=shape == "broadcast", buckets=4)
+    inserts = classified.where(F.col(ACTION) == "insert").groupBy(F.spark_partition_id()).count().collect()
+    assert len(inserts) == 4 and sum(r["count"] for r in inserts) == 200
