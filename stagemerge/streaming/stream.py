@@ -45,11 +45,15 @@ from stagemerge.spec import MergeSpec
 
 
 def change_stream(spark: SparkSession, source: str, schema: StructType,
-                  files_per_trigger: int = 1) -> DataFrame:
-    """Parquet change files under ``source`` as a stream, oldest file first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source))
+                  files_per_trigger: int | None = 1) -> DataFrame:
+    """Parquet change files under ``source`` as a stream, oldest file first.
+
+    With None, one micro-batch takes every file that has arrived.  That suits loads that a
+    loader writes as many files in parallel: run the stream after each load."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
 
 
 def apply_micro_batch(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
