@@ -282,14 +282,16 @@ def merge_conflicts(base: DataFrame, latest: DataFrame, spec: MergeSpec) -> Data
 
 
 def classify_in_parts(destination: DataFrame, unversioned: DataFrame, latest: DataFrame,
-                      spec: MergeSpec, *, broadcast: bool, buckets: int) -> DataFrame:
+                      spec: MergeSpec, *, broadcast: bool, buckets: int, hashed: bool = False) -> DataFrame:
     """The classified join of a destination bucketed on the match keys.
 
     The destination is joined on its own, so Spark reads it bucket by bucket and
     shuffles (or broadcasts) only the changes.  This batch's unversioned rows are joined
     apart.  Every row, also one that only a change holds, ends up with the rows of its bucket,
     so inserts are spread over all buckets.  In the shuffle shape ``latest`` comes hash-partitioned
-    on the keys into the destination's bucket count, and both joins use it as it is."""
+    on the keys into the destination's bucket count, and both joins use it as it is.  With
+    ``hashed``, for changes whose share of a bucket fits in memory, the destination isn't sorted
+    either: each of its rows is looked up among the changes of its bucket."""
     pairs = _key_pairs(destination, spec)
     changes = _prefixed_changes(latest)
     upsert = is_upsert_op(F.col(change_column(spec.op_column)))
@@ -317,6 +319,7 @@ def classify_in_parts(destination: DataFrame, unversioned: DataFrame, latest: Da
         unversioned = unversioned.repartition(buckets, *[col(b) for b, _ in pairs])
         appended = keys_of(unversioned).distinct().withColumn(APPENDED, F.lit(True))
         marked = changes.join(appended, on_hits, "left_outer").select(*changes.columns, APPENDED)
+        marked = marked.hint("shuffle_hash") if hashed else marked
         # A change that hits an unversioned row but none of the destination is no insert.
         dest_side = (destination.withColumn(IN_BASE, in_base).join(marked, condition, "full_outer")
                      .where(F.col(IN_BASE).isNotNull() | F.col(APPENDED).isNull()).drop(APPENDED))

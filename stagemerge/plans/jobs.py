@@ -18,7 +18,9 @@ arrive and whatever their numbers.
 The merge is broadcast only when the compacted changes are measured to be
 smaller than ``max_broadcast_bytes``; otherwise it is a shuffle join.  The
 compacted changes are written under the store first, which cuts lineage and
-makes the measurement cheap.
+makes the measurement cheap.  Without a given bound it is 128 MiB, but a destination bucketed
+on the match keys then gets its changes dealt to the buckets: that takes one pass over
+the destination, a broadcast takes two.
 """
 
 from __future__ import annotations
@@ -47,6 +49,8 @@ from stagemerge.sources.store import ChangeStore
 from stagemerge.spec import MergeSpec, SpecError
 
 DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+# Changes of one bucket up to this size are merged by looking them up in memory.
+MAX_HASHED_BYTES = 128 * 1024 * 1024
 STEPS = ("archive", "snapshot", "report", "publish", "drain")
 # Schema of a run-report table: rows touched per merge action, per batch.
 REPORT_SCHEMA = "batch_no int, action string, rows long"
@@ -154,7 +158,7 @@ def _step(hook: Callable[[str], None] | None, name: str) -> None:
 def apply_to_store(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
                    changes: DataFrame, batches: Sequence[int], *, source: str, run: str = "",
                    now: datetime | None = None,
-                   max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+                   max_broadcast_bytes: int | None = None,
                    on_step: Callable[[str], None] | None = None) -> RunReport:
     """Archive ``changes`` and merge them into the destination; no drain.
 
@@ -223,10 +227,13 @@ def apply_to_store(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
 def _write_merged(store: ChangeStore, spec: MergeSpec, tables: TableFamily, changes: DataFrame,
                   latest: DataFrame, latest_bytes: int, destination: DataFrame,
                   applied_after: dict[str, dict], report: RunReport, now: datetime,
-                  max_broadcast_bytes: int) -> str:
+                  max_broadcast_bytes: int | None) -> str:
     """Write the merged destination as a new snapshot, count its actions; returns its folder."""
-    report.strategy = choose_strategy(latest_bytes, max_broadcast_bytes)
     layout = store.bucketing(tables.destination)
+    bucketed = layout is not None and set(layout[1]) == set(spec.keys)
+    if max_broadcast_bytes is None:
+        max_broadcast_bytes = 0 if bucketed else DEFAULT_MAX_BROADCAST_BYTES
+    report.strategy = choose_strategy(latest_bytes, max_broadcast_bytes)
     observations = []
 
     def observed(classified: DataFrame) -> DataFrame:
@@ -235,18 +242,20 @@ def _write_merged(store: ChangeStore, spec: MergeSpec, tables: TableFamily, chan
                                                       for a in ACTIONS])
 
     types = {f.name.lower(): f.dataType for f in destination.schema.fields}
-    if layout is not None and set(layout[1]) == set(spec.keys):
+    unversioned = listed_as_destination(destination, filter_unversioned(changes, spec.source_ts), spec)
+    if bucketed:
         # bucketed on the match keys: merge bucket by bucket, never shuffling the destination
         report.strategy += "+bucketed"
-        unversioned = filter_unversioned(changes, spec.source_ts)
         if report.strategy.startswith("shuffle"):
             # Dealt to the buckets once, kept for the two joins that read them.
             latest = latest.repartition(layout[0], *[col(k) for k in spec.keys]).persist()
+        unversioned = unversioned.persist()
         # One observation over all of it: the parts can come from different sessions
         # (a stream's micro-batch), and only the executing session reports metrics.
         classified = classify_in_parts(
-            destination, listed_as_destination(destination, unversioned, spec), latest, spec,
-            broadcast=report.strategy.startswith("broadcast"), buckets=layout[0])
+            destination, unversioned, latest, spec,
+            broadcast=report.strategy.startswith("broadcast"), buckets=layout[0],
+            hashed=latest_bytes <= layout[0] * MAX_HASHED_BYTES)
         merged = merged_rows(observed(classified), destination.columns, types, spec, now)
     else:
         applied = apply_changes(destination, changes, spec, now, report.strategy, latest=latest)
@@ -255,13 +264,14 @@ def _write_merged(store: ChangeStore, spec: MergeSpec, tables: TableFamily, chan
         path = store.write_snapshot(tables.destination, merged, applied_after)
     finally:
         latest.unpersist()
+        unversioned.unpersist()
     report.actions = {a: sum(int(o.get[a]) for o in observations) for a in ACTIONS}
     return path
 
 
 def apply_pending(store: ChangeStore, spec: MergeSpec, tables: TableFamily, *,
                   batches: str | Sequence[int] = "all", now: datetime | None = None,
-                  max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+                  max_broadcast_bytes: int | None = None,
                   on_step: Callable[[str], None] | None = None) -> RunReport:
     """One retry-safe run over staged batches, taken together as one batch.
 
@@ -299,7 +309,7 @@ def apply_pending(store: ChangeStore, spec: MergeSpec, tables: TableFamily, *,
 
 def apply_in_order(store: ChangeStore, spec: MergeSpec, tables: TableFamily, *,
                    now: datetime | None = None,
-                   max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+                   max_broadcast_bytes: int | None = None,
                    on_step: Callable[[str], None] | None = None) -> list[RunReport]:
     """Apply every pending batch alone, in ascending batch order.
 

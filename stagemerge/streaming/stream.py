@@ -38,8 +38,7 @@ from pyspark.sql.types import StructType
 
 from stagemerge.functions.names import col
 from stagemerge.plans.apply import archive_rows
-from stagemerge.plans.jobs import (DEFAULT_MAX_BROADCAST_BYTES, RunReport, TableFamily,
-                                   apply_to_store)
+from stagemerge.plans.jobs import RunReport, TableFamily, apply_to_store
 from stagemerge.sources.store import ChangeStore
 from stagemerge.spec import MergeSpec
 
@@ -59,13 +58,17 @@ def change_stream(spark: SparkSession, source: str, schema: StructType,
 def apply_micro_batch(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
                       changes: DataFrame, *, stream: str, epoch: int,
                       now: datetime | None = None,
-                      max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> list[RunReport]:
+                      max_broadcast_bytes: int | None = None) -> list[RunReport]:
     """Apply each load batch in ``changes`` alone, in ascending batch order, but for those
-    that the micro-batch ``epoch`` of ``stream`` has already applied."""
+    that the micro-batch ``epoch`` of ``stream`` has already applied.
+
+    Only a micro-batch of several load batches is kept in memory: a run reads its rows a few
+    times, which for change files costs less than to keep a copy of them."""
     batch = spec.batch_column
-    changes = changes.persist()
+    numbers = sorted(r[0] for r in changes.select(col(batch)).distinct().collect())
+    if len(numbers) > 1:
+        changes = changes.persist()
     try:
-        numbers = sorted(r[0] for r in changes.select(col(batch)).distinct().collect())
         last = store.last_applied(tables.destination).get(stream, {})
         done = last.get("batches", []) if last.get("run") == str(epoch) else []
         return [apply_to_store(store, spec, tables, changes.where(col(batch) == n), [n],
@@ -78,7 +81,7 @@ def apply_micro_batch(store: ChangeStore, spec: MergeSpec, tables: TableFamily,
 
 def apply_stream(changes: DataFrame, store: ChangeStore, spec: MergeSpec, tables: TableFamily,
                  checkpoint: str, *, now: datetime | None = None,
-                 max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+                 max_broadcast_bytes: int | None = None,
                  available_now: bool = True,
                  on_run: Callable[[RunReport], None] | None = None) -> StreamingQuery:
     """Start applying a change stream to the store's destination.
@@ -107,7 +110,7 @@ def run_available(changes: DataFrame, store: ChangeStore, spec: MergeSpec, table
 
 def run_available_once(changes: DataFrame, store: ChangeStore, spec: MergeSpec, tables: TableFamily,
                        checkpoint: str, message_id: Sequence[str], *, now: datetime | None = None,
-                       max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> None:
+                       max_broadcast_bytes: int | None = None) -> None:
     """Apply everything that has arrived, each message once, then return.
 
     A source that delivers at least once sends some messages again, perhaps long after.

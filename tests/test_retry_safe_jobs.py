@@ -196,6 +196,33 @@ def test_stream_into_bucketed_destination_matches_in_order_runs(spark, plain_in_
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_changes_are_dealt_to_the_buckets_unless_a_bound_is_given(spark, plain_in_order):
+    want, want_actions = plain_in_order
+    store, tables = outreach.open_store(spark, data_dir("odd"), "dealt", buckets=4)
+    reports = apply_in_order(store, outreach.SPEC, tables, now=outreach.RUN_CLOCK)
+    assert {r.strategy for r in reports} == {"shuffle+bucketed"}
+    assert [r.actions for r in reports] == want_actions
+    _same_rows(store.read(tables.destination), want)
+
+
+def test_hashed_merge_looks_up_the_rows_of_a_bucketed_destination(spark, capsys):
+    store, tables = outreach.open_store(spark, data_dir("sf0.001"), "hashed", with_staging=False, buckets=4)
+    destination = store.read(tables.destination)
+    latest = destination.limit(50).repartition(4, "id", "client_id").persist()
+    plans = {}
+    for hashed in (False, True):
+        classified = classify_in_parts(destination, destination.limit(0), latest, outreach.SPEC,
+                                       broadcast=False, buckets=4, hashed=hashed)
+        classified.explain()
+        plans[hashed] = capsys.readouterr().out
+        actions = classified.groupBy(ACTION).count().collect()
+        assert {r[ACTION] for r in actions} <= {"update", "delete", "keep"}
+        assert sum(r["count"] for r in actions) == destination.count()
+    latest.unpersist()
+    assert "ShuffledHashJoin" in plans[True] and "FullOuter" in plans[True]
+    assert "ShuffledHashJoin" not in plans[False]
+
+
 def _stage(store, tables, staging, batches):
     store.load_staging(tables.staging, staging.where(F.col("batch_no").isin(*batches)))
 
