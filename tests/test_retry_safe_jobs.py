@@ -14,6 +14,7 @@ from stagemerge.plans.jobs import ApplyError, apply_in_order, apply_pending
 from stagemerge.session import new_run_folder
 from stagemerge.sources.schemas import OUTREACH_STAGING
 from stagemerge.spec import MergeSpec
+from stagemerge.streaming import stream
 from stagemerge.streaming.stream import apply_micro_batch, change_stream, run_available, run_available_once
 from tests.conftest import data_dir
 
@@ -310,6 +311,15 @@ def test_replayed_micro_batch_applies_only_its_open_batches(spark):
     assert store.read(tables.archive).count() == staging.count()
 
 
+def test_only_a_micro_batch_of_several_load_batches_is_kept_in_memory(spark, monkeypatch, capsys):
+    staging = outreach.staging_scan(spark, data_dir("sf0.001"))
+    store, tables = outreach.open_store(spark, data_dir("sf0.001"), "kept", with_staging=False)
+    monkeypatch.setattr(stream, "apply_to_store", lambda store, spec, tables, changes, *_, **__: changes.explain())
+    for arrived, kept in (("batch_no = 21", False), ("batch_no < 23", True)):
+        apply_micro_batch(store, outreach.SPEC, tables, staging.where(arrived), stream="s", epoch=0)
+        assert ("InMemoryTableScan" in capsys.readouterr().out) == kept
+
+
 @pytest.mark.parametrize("shape", ["broadcast", "shuffle"])
 def test_inserts_into_a_bucketed_destination_are_spread_over_its_buckets(spark, shape):
     store, tables = outreach.open_store(spark, data_dir("sf0.001"), f"spread_{shape}", with_staging=False,
